@@ -15,4 +15,13 @@ and fuse narrow steps into whole-stage code.  Subpackages:
 * ``streaming`` - Structured Streaming versions of the ingest and metric jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the library's own functions to Python workers by value, so tasks that run
+# Python (object I/O, HTTP calls, codec decoding) work on executors where the
+# package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

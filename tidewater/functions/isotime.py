@@ -168,7 +168,7 @@ def sql_timestamp(text: Column) -> Column:
     Accepts exactly ``YYYY-MM-DD`` optionally followed by ``T`` or one blank and
     ``hh:mm``, ``hh:mm:ss`` or ``hh:mm:ss.fraction`` (truncated to microseconds),
     optionally ending in ``Z`` or an offset ``+hh:mm``/``+hhmm`` that is ignored.
-    Anything else, surrounding blanks included, is NULL.
+    Anything else, surrounding blanks included, is NULL; year 0 is not a real year.
     """
     pattern = ("^([0-9]{4})-([0-9]{2})-([0-9]{2})"
                "(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]+))?)?)?"
@@ -184,5 +184,5 @@ def sql_timestamp(text: Column) -> Column:
     seconds = ((num(5) * 1_000_000 + micros).cast("decimal(16,0)") / F.lit(1_000_000))
     stamp = F.call_function("try_make_timestamp_ntz", num(0), num(1), num(2), num(3), num(4),
                             seconds.cast("decimal(16,6)"))
-    ok = text.rlike(pattern) & (num(3) <= 23) & (num(4) <= 59) & (num(5) <= 59)
+    ok = text.rlike(pattern) & (num(0) >= 1) & (num(3) <= 23) & (num(4) <= 59) & (num(5) <= 59)
     return F.when(ok, stamp)

@@ -126,6 +126,45 @@ def transform_records(df: DataFrame, as_of=None, json_col: str = "raw_json") ->
     return fields.where(F.col("_r_keep")).select(*transformed_columns(as_of_literal(as_of)))
 
 
+def record_checks(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
+    """The input rows with per-record flags for run statistics and quarantine.
+
+    Adds ``_rec_id`` (JSON integer id), ``_keep`` (passes the validity rule),
+    ``_ts_failed`` and ``_value_failed`` (key present but not converted) and
+    ``_date`` (parsed wall-clock date).
+    """
+    fields = with_record_fields(df, json_col)
+    return fields.select(*df.columns,
+                         F.col("_r_id").alias("_rec_id"), F.col("_r_keep").alias("_keep"),
+                         F.col("_r_ts_failed").alias("_ts_failed"),
+                         F.col("_r_value_failed").alias("_value_failed"),
+                         F.col("_r_date").alias("_date"))
+
+
+def run_stats(checks: DataFrame, *group_by: str) -> DataFrame:
+    """Records in and out, invalid records skipped, and parse failures among kept records."""
+    keep = F.col("_keep")
+    out = checks.groupBy(*group_by).agg(
+        F.count(F.lit(1)).alias("records_in"),
+        F.count_if(keep).alias("records_out"),
+        F.count_if(~keep).alias("skipped_invalid"),
+        F.count_if(keep & F.col("_ts_failed")).alias("timestamp_failures"),
+        F.count_if(keep & F.col("_value_failed")).alias("value_failures"))
+    return out
+
+
+QUARANTINE_REASONS = ("missing_id", "invalid", "bad_timestamp", "bad_value")
+
+
+def quarantine_reason(checks: DataFrame) -> DataFrame:
+    """Add ``reason``: the first failed check in order, NULL for clean records."""
+    reason = (F.when(F.col("_rec_id").isNull(), F.lit("missing_id"))
+              .when(~F.col("_keep"), F.lit("invalid"))
+              .when(F.col("_ts_failed"), F.lit("bad_timestamp"))
+              .when(F.col("_value_failed"), F.lit("bad_value")))
+    return checks.withColumn("reason", reason)
+
+
 def type_counts(df: DataFrame, type_col: str = "type") -> DataFrame:
     """Total, type1, type2 and other counts in one aggregate; NULL type counts as other."""
     t = F.col(type_col)
