@@ -33,8 +33,20 @@ from tidewater.functions.staging import Scratch, apply_steps
 
 _REST = 1 << 30  # "to the end of the string" for substr
 
-_SEPARATED_TIME = "^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2})?)?(?:[.,][0-9]+)?$"
-_COMPACT_TIME = "^[0-9]{2}(?:[0-9]{2}(?:[0-9]{2}(?:[.,]?[0-9]+)?|[.,][0-9]+)?|[.,][0-9]+)?$"
+# Time grammar of Python 3.13's parser.  A clock is HH, HH:MM or HH:MM:SS, or the
+# compact HH, HHMM, HHMMSS; a fraction follows after "." or "," (after ":" too once
+# the seconds are read, and glued to compact seconds when at least two digits follow).
+_FRACTION = "[0-9]+"
+_SEPARATED_TIME = (f"^[0-9]{{2}}(?::[0-9]{{2}}(?::[0-9]{{2}}(?:[.,:]{_FRACTION})?"
+                   f"|[.,]{_FRACTION})?)?$")
+_COMPACT_TIME = (f"^[0-9]{{2}}(?:[.,]{_FRACTION}|[0-9]{{2}}(?:[.,]{_FRACTION}"
+                 f"|[0-9]{{2}}(?:[.,]{_FRACTION}|[0-9]{{2,}})?)?)?$")
+# Before an offset the parser also ignores one ASCII character after a complete
+# component, and anything after a fraction of six or more digits.
+_TRAILING_CHAR = ("^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2})?)?[\\x00-\\x7F]$"
+                  "|^[0-9]{2}(?:[0-9]{2}(?:[0-9]{2})?)?[\\x00-\\x7F]$")
+_TRAILING_JUNK = ("^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2}[.,:]|[.,])|[.,]"
+                  "|[0-9]{2}(?:[.,]|[0-9]{2}[.,]?))[0-9]{6}[0-9]*[^0-9].*$")
 _YMD_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{8}$"
 _WEEK_DATE = "^[0-9]{4}(?:-W[0-9]{2}(?:-[0-9])?|W[0-9]{2}[0-9]?)$"
 
@@ -54,18 +66,38 @@ def _micros(fraction: Column) -> Column:
         F.rpad(fraction.substr(1, 6), 6, "0").try_cast("int"))
 
 
-def _clock_steps(c, text: Column, tag: str) -> list[dict[str, Column]]:
-    """Steps parsing ``HH[:MM[:SS]][.f]`` / ``HH[MM[SS]][f]`` from ``text`` into ``tag`` fields."""
-    digits, explicit = F.col(c(f"{tag}_digits")), F.col(c(f"{tag}_explicit"))
-    fraction = (F.when(explicit != "", explicit)
-                .when(F.length(digits) > 6, _rest(digits, 7))
-                .otherwise(F.lit("")))
+def _clock_steps(c, text: Column, tag: str, before_offset: Column | None) -> list[dict[str, Column]]:
+    """Steps parsing a clock from ``text`` into ``tag`` fields (hour, minute, second, micros).
+
+    ``before_offset`` marks clocks followed by an offset, which also accept the
+    trailing forms; ``None`` means the exact grammar only (offsets themselves).
+    """
+    def col(name: str) -> Column:
+        return F.col(c(f"{tag}_{name}"))
+
+    exact = text.rlike(_SEPARATED_TIME) | text.rlike(_COMPACT_TIME)
+    trailing = text.rlike(_TRAILING_CHAR) | text.rlike(_TRAILING_JUNK)
+    valid = exact if before_offset is None else exact | (before_offset & trailing)
+    separated = text.substr(3, 1) == ":"
+    minute = F.when(separated, text.substr(4, 2)).otherwise(text.substr(3, 2))
+    second = F.when(separated, F.when(text.substr(6, 1) == ":", text.substr(7, 2))) \
+        .otherwise(text.substr(5, 2))
+    has_minute, has_second = col("has_m"), col("has_s")
+    read = (F.when(has_second, F.when(separated, 8).otherwise(6))
+            .when(has_minute, F.when(separated, 5).otherwise(4)).otherwise(2))
+    rest = col("rest")
     return [
-        {c(f"{tag}_valid"): text.rlike(_SEPARATED_TIME) | text.rlike(_COMPACT_TIME),
-         c(f"{tag}_digits"): F.regexp_replace(F.regexp_extract(text, "^([0-9:]*)", 1), ":", ""),
-         c(f"{tag}_explicit"): F.regexp_extract(text, "[.,]([0-9]+)$", 1)},
-        {c(f"{tag}_h"): _two_digits(digits, 1), c(f"{tag}_m"): _two_digits(digits, 3),
-         c(f"{tag}_s"): _two_digits(digits, 5), c(f"{tag}_us"): _micros(fraction)},
+        {c(f"{tag}_valid"): valid,
+         c(f"{tag}_has_m"): minute.rlike("^[0-9]{2}$"),
+         c(f"{tag}_m_text"): minute, c(f"{tag}_s_text"): second},
+        {c(f"{tag}_has_s"): has_minute & col("s_text").rlike("^[0-9]{2}$")},
+        {c(f"{tag}_rest"): _rest(text, read + 1)},
+        {c(f"{tag}_h"): _two_digits(text, 1),
+         c(f"{tag}_m"): F.when(has_minute, col("m_text").try_cast("int")).otherwise(F.lit(0)),
+         c(f"{tag}_s"): F.when(has_second, col("s_text").try_cast("int")).otherwise(F.lit(0)),
+         c(f"{tag}_us"): _micros(F.when(F.length(rest) >= 2,
+                                        F.regexp_extract(rest, "^[.,:]?([0-9]+)", 1))
+                                 .otherwise(F.lit("")))},
     ]
 
 
@@ -117,8 +149,8 @@ def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
                         .otherwise(F.lit(1)),
          c("ymd_form"): date_text.rlike(_YMD_DATE),
          c("week_form"): date_text.rlike(_WEEK_DATE)},
-        *_clock_steps(c, clock_text, "c"),
-        *_clock_steps(c, _rest(zone_text, 2), "z"),
+        *_clock_steps(c, clock_text, "c", zone_text != ""),
+        *_clock_steps(c, _rest(zone_text, 2), "z", None),
         {c("jan4"): F.when(col("week_form") & (year >= 1), F.make_date(year, F.lit(1), F.lit(4))),
          c("zone_us"): ((col("z_h") * 3600 + col("z_m") * 60 + col("z_s")).cast("long")
                         * 1_000_000 + col("z_us"))},
