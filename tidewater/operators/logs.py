@@ -45,7 +45,13 @@ def first_shipments(df: DataFrame) -> DataFrame:
     others = [c for c in df.columns if c not in KEY + ["collected_at"]]
     agg = [F.min("collected_at").alias("collected_at")]
     if others:
-        agg.append(F.min_by(F.struct(*others), F.col("collected_at")).alias("_first"))
+        # Copies collected at the same instant are told apart by line, then job, then
+        # the richer metadata, so the choice never depends on task order.
+        order = [F.col("collected_at")]
+        order += [F.col(c) for c in ("line", "job") if c in others]
+        if "docker_meta" in others:
+            order.append(-F.coalesce(F.size("docker_meta"), F.lit(-1)))
+        agg.append(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
     out = df.groupBy(*KEY).agg(*agg)
     if others:
         out = out.select(*KEY, "collected_at", *[F.col(f"_first.{c}").alias(c) for c in others])

@@ -11,17 +11,32 @@ instant.
 FIRST_SHIPMENTS = """
 first_shipments AS (
     SELECT stream, byte_offset, min(collected_at) AS collected_at,
-           arg_min(job, collected_at) AS job, arg_min(docker_meta, collected_at) AS docker_meta,
-           arg_min(line, collected_at) AS line
+           arg_min_null(job, (collected_at, encode(line), job, -coalesce(cardinality(docker_meta), -1)))
+               AS job,
+           arg_min_null(docker_meta, (collected_at, encode(line), job,
+                                 -coalesce(cardinality(docker_meta), -1))) AS docker_meta,
+           arg_min_null(line, (collected_at, encode(line), job,
+                          -coalesce(cardinality(docker_meta), -1))) AS line
     FROM log_lines GROUP BY stream, byte_offset
 )"""
 
+# Jobs that read one collector job select its rows first, then keep one copy per position.
+JOB_SHIPMENTS = """
+job_shipments AS (
+    SELECT stream, byte_offset, job, min(collected_at) AS collected_at,
+           arg_min_null(docker_meta, (collected_at, encode(line),
+                                 -coalesce(cardinality(docker_meta), -1))) AS docker_meta,
+           arg_min_null(line, (collected_at, encode(line), -coalesce(cardinality(docker_meta), -1)))
+               AS line
+    FROM log_lines GROUP BY stream, byte_offset, job
+)"""
+
 PARSED = """
 parsed AS (
     SELECT f.*,
            coalesce(try(json_type(line)) = 'OBJECT', false) AS is_object,
            CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS obj
-    FROM first_shipments f
+    FROM {source} f
 ),
 fields AS (
     SELECT p.*,
@@ -55,8 +70,11 @@ timed AS (
 APP = """
 app AS (SELECT * FROM timed WHERE job = 'wfapp')"""
 
-WITH_APP = "WITH " + FIRST_SHIPMENTS + "," + PARSED + "," + APP + "\n"
-WITH_PARSED = "WITH " + FIRST_SHIPMENTS + "," + PARSED + "\n"
+WITH_APP = ("WITH " + JOB_SHIPMENTS + "," + PARSED.replace("{source}", "job_shipments") + ","
+            + APP + "\n")
+WITH_PARSED = "WITH " + FIRST_SHIPMENTS + "," + PARSED.replace("{source}", "first_shipments") + "\n"
+WITH_JOB_PARSED = ("WITH " + JOB_SHIPMENTS + "," + PARSED.replace("{source}", "job_shipments")
+                   + "\n")
 
 HOUR_BUCKET = "to_timestamp(floor(epoch(ts) / 3600) * 3600)"
 
@@ -68,12 +86,12 @@ FIRST_LOG_SHIPMENTS = "WITH " + FIRST_SHIPMENTS + """
 SELECT stream, byte_offset, collected_at, job, docker_meta, line FROM first_shipments
 """
 
-SYSTEM_LOG_LINES = "WITH " + FIRST_SHIPMENTS + """
-SELECT stream, byte_offset, job, stream AS filename, line FROM first_shipments
+SYSTEM_LOG_LINES = "WITH " + JOB_SHIPMENTS + """
+SELECT stream, byte_offset, job, stream AS filename, line FROM job_shipments
 WHERE job = 'varlogs'
 """
 
-CONTAINER_LOG_LINES = WITH_PARSED + """
+CONTAINER_LOG_LINES = WITH_JOB_PARSED + """
 SELECT stream, byte_offset,
        CASE WHEN starts_with(docker_meta['__meta_docker_container_name'], '/')
             THEN substr(docker_meta['__meta_docker_container_name'], 2) END AS container,
@@ -165,11 +183,11 @@ FROM app
 WHERE ts IS NOT NULL AND (epoch_us(collected_at) - epoch_us(ts)) / 1e6 > 3600
 """
 
-SERVICE_LOG_TAILS = "WITH " + FIRST_SHIPMENTS + """
+SERVICE_LOG_TAILS = "WITH " + JOB_SHIPMENTS + """
 , services AS (
     SELECT docker_meta['__meta_docker_container_label_com_docker_compose_service'] AS service,
            stream, byte_offset, collected_at, line
-    FROM first_shipments WHERE job = 'containers'
+    FROM job_shipments WHERE job = 'containers'
 ), ranked AS (
     SELECT service, CAST(row_number() OVER (PARTITION BY service
                ORDER BY collected_at DESC, stream ASC, byte_offset DESC) AS INTEGER) AS position,

@@ -53,7 +53,8 @@ SELECT DISTINCT *, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_at FROM sou
 LATEST_RECORD_VERSIONS = """
 SELECT id, raw_json, source_id, batch_id, ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY id
-                                 ORDER BY ingested_at DESC, encode(raw_json) DESC) AS rn
+                                 ORDER BY ingested_at DESC, encode(raw_json) DESC,
+                                          source_id DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn
     FROM source_records WHERE id IS NOT NULL)
 WHERE rn = 1
 """
