@@ -61,6 +61,11 @@ def _two_digits(digits: Column, pos: int) -> Column:
     return F.when(piece == "", F.lit(0)).otherwise(piece.try_cast("int"))
 
 
+def _pad(number: Column, width: int) -> Column:
+    """Non-negative integer as zero-padded decimal text."""
+    return F.lpad(number.cast("long").cast("string"), width, "0")
+
+
 def _micros(fraction: Column) -> Column:
     return F.when(fraction == "", F.lit(0)).otherwise(
         F.rpad(fraction.substr(1, 6), 6, "0").try_cast("int"))
@@ -101,13 +106,77 @@ def _clock_steps(c, text: Column, tag: str, before_offset: Column | None) -> lis
     ]
 
 
+# The form most timestamps take: YYYY-MM-DDTHH:MM:SS, up to six fraction digits,
+# optionally Z or +hh:mm.  Its fields sit at fixed positions.
+_COMMON = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+           "(?:\\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+
+
 def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Parse ``text_col`` as Python's ``fromisoformat`` (``Z`` read as ``+00:00``).
 
     Adds ``{out}_ok`` (parsed), ``{out}_iso`` (canonical ``isoformat()`` text,
     NULL when parsing failed), ``{out}_date`` (wall-clock date) and
     ``{out}_hour`` (wall-clock hour).
+
+    Text in the common form is read from fixed positions with one regular
+    expression; only the remaining rows go through the full grammar (which
+    receives NULL for the common rows and so costs them nothing).
     """
+    c = Scratch(f"__{out}_fast_")
+
+    def col(name: str) -> Column:
+        return F.col(c(name))
+
+    text = F.col(text_col)
+    df = df.withColumn(c("common"), F.coalesce(text.rlike(_COMMON), F.lit(False)))
+    common = col("common")
+    df = df.withColumn(c("other"), F.when(~common, text))
+    df = _general_isoformat(df, c("other"), c("general"))
+
+    def num(start: int, length: int) -> Column:
+        return text.substr(start, length).try_cast("int")
+
+    fraction = F.regexp_extract(text, "\\.([0-9]{1,6})", 1)
+    zone = F.regexp_extract(text, "(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    df = df.withColumns({
+        c("y"): num(1, 4), c("mo"): num(6, 2), c("d"): num(9, 2), c("h"): num(12, 2),
+        c("mi"): num(15, 2), c("s"): num(18, 2), c("us"): _micros(fraction),
+        c("zone"): zone,
+    })
+    zone_text = col("zone")
+    zone_seconds = F.when(zone_text == "Z", F.lit(0)).otherwise(
+        zone_text.substr(2, 2).try_cast("int") * 3600 + zone_text.substr(5, 2).try_cast("int") * 60)
+    df = df.withColumns({
+        c("day"): F.when(common & (col("y") >= 1), F.to_date(F.call_function(
+            "try_make_timestamp_ntz", col("y"), col("mo"), col("d"), F.lit(0), F.lit(0),
+            F.lit(0)))),
+        c("zone_s"): F.when(zone_text != "", zone_seconds),
+    })
+    day, zone_s = col("day"), col("zone_s")
+    fast_ok = common & day.isNotNull() & (col("h") <= 23) & (col("mi") <= 59) & \
+        (col("s") <= 59) & F.coalesce(zone_s < 86_400, F.lit(True))
+    df = df.withColumn(c("ok"), F.coalesce(fast_ok, F.lit(False)))
+    negative = zone_text.startswith("-") & (zone_s != 0)
+    zone_iso = F.when(zone_text == "", F.lit("")).otherwise(F.concat(
+        F.when(negative, F.lit("-")).otherwise(F.lit("+")),
+        _pad(F.floor(zone_s / 3600), 2), F.lit(":"), _pad(F.floor((zone_s % 3600) / 60), 2)))
+    fast_iso = F.concat(day.cast("string"), F.lit("T"), text.substr(12, 8),
+                        F.when(col("us") != 0, F.concat(F.lit("."), _pad(col("us"), 6)))
+                        .otherwise(F.lit("")), zone_iso)
+    ok = col("ok")
+    general = c("general")
+    df = df.withColumns({
+        f"{out}_ok": F.when(common, ok).otherwise(F.col(f"{general}_ok")),
+        f"{out}_iso": F.when(common, F.when(ok, fast_iso)).otherwise(F.col(f"{general}_iso")),
+        f"{out}_date": F.when(common, F.when(ok, day)).otherwise(F.col(f"{general}_date")),
+        f"{out}_hour": F.when(common, F.when(ok, col("h"))).otherwise(F.col(f"{general}_hour")),
+    })
+    return c.drop(df).drop(*[f"{general}_{x}" for x in ("ok", "iso", "date", "hour")])
+
+
+def _general_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """The full grammar; adds ``{out}_ok``, ``{out}_iso``, ``{out}_date``, ``{out}_hour``."""
     c = Scratch(f"__{out}_")
 
     def col(name: str) -> Column:
@@ -152,8 +221,10 @@ def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
         *_clock_steps(c, clock_text, "c", zone_text != ""),
         *_clock_steps(c, _rest(zone_text, 2), "z", None),
         {c("jan4"): F.when(col("week_form") & (year >= 1), F.make_date(year, F.lit(1), F.lit(4))),
-         c("zone_us"): ((col("z_h") * 3600 + col("z_m") * 60 + col("z_s")).cast("long")
-                        * 1_000_000 + col("z_us"))},
+         # An offset of zero whole seconds is UTC: Python drops its microseconds.
+         c("zone_us"): F.when(col("z_h") * 3600 + col("z_m") * 60 + col("z_s") == 0, F.lit(0))
+                        .otherwise((col("z_h") * 3600 + col("z_m") * 60 + col("z_s"))
+                                   .cast("long") * 1_000_000 + col("z_us"))},
         {c("day"): (F.when(col("ymd_form") & (year >= 1), F.to_date(F.call_function(
                         "try_make_timestamp_ntz", year, ddig.substr(5, 2).try_cast("int"),
                         ddig.substr(7, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))))
@@ -174,16 +245,16 @@ def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
     z_sec = zone_us % 60_000_000
     zone_iso = F.when(has_time & (zone_text != ""), F.concat(
         F.when(zone_text.startswith("-") & (zone_us != 0), F.lit("-")).otherwise(F.lit("+")),
-        F.format_string("%02d:%02d", F.floor(zone_us / 3_600_000_000),
-                        F.floor((zone_us % 3_600_000_000) / 60_000_000)),
-        F.when(z_sec != 0, F.format_string(":%02d", F.floor(z_sec / 1_000_000)))
+        _pad(F.floor(zone_us / 3_600_000_000), 2), F.lit(":"),
+        _pad(F.floor((zone_us % 3_600_000_000) / 60_000_000), 2),
+        F.when(z_sec != 0, F.concat(F.lit(":"), _pad(F.floor(z_sec / 1_000_000), 2)))
         .otherwise(F.lit("")),
-        F.when(zone_us % 1_000_000 != 0, F.format_string(".%06d", zone_us % 1_000_000))
+        F.when(zone_us % 1_000_000 != 0, F.concat(F.lit("."), _pad(zone_us % 1_000_000, 6)))
         .otherwise(F.lit("")),
     )).otherwise(F.lit(""))
-    iso = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"),
-                   F.format_string("%02d:%02d:%02d", h, m, sec),
-                   F.when(us != 0, F.format_string(".%06d", us)).otherwise(F.lit("")),
+    iso = F.concat(day.cast("string"), F.lit("T"), _pad(h, 2), F.lit(":"), _pad(m, 2), F.lit(":"),
+                   _pad(sec, 2),
+                   F.when(us != 0, F.concat(F.lit("."), _pad(us, 6))).otherwise(F.lit("")),
                    zone_iso)
     df = df.withColumns({
         f"{out}_ok": ok,

@@ -22,7 +22,7 @@ from tidewater.session import run_folder
 from tidewater.sinks.files import read_partitioned, write_partitioned
 from tidewater.sinks.multi import write_everywhere
 from tidewater.sinks.tables import create_database, write_table
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread
 
 log = logging.getLogger("tidewater.records")
 
@@ -35,7 +35,8 @@ TEMPLATE_ROUTES = {"type1": "output_table_1", "type2": "output_table_2"}
 
 
 def source_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "source_records")
+    """The landed records, spread over all task slots for the per-row parsing."""
+    return spread(read_table(spark, root, "source_records"))
 
 
 def run_record_etl(records_df: DataFrame, output_path: str, as_of=DEFAULT_AS_OF) -> dict:

@@ -6,9 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# HotSpot does not JIT-compile methods above 8,000 bytes of bytecode by default; the
+# generated code of the parsing stages is larger, so let the JIT compile it.
+JIT_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
+
 # Settings every job relies on: UTC wall clock for day and hour buckets,
 # adaptive execution for partition coalescing and skewed joins.
 DEFAULT_CONF = {
+    "spark.driver.extraJavaOptions": JIT_HUGE_METHODS,
+    "spark.executor.extraJavaOptions": JIT_HUGE_METHODS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

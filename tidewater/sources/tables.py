@@ -28,3 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def parquet_source(spark: SparkSession, path: str, schema) -> DataFrame:
     """The declared Parquet file source: a folder of Parquet files read with ``schema``."""
     return spark.read.schema(schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every task slot when the input has fewer splits than slots.
+
+    Parsing JSON and timestamp text costs CPU per row; a small input stored as a
+    single Parquet row group would otherwise be parsed by one task.  Large
+    inputs already have more splits than slots, and are returned untouched, so
+    no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
