@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import logs
-from tidewater.sources.tables import read_table, spread
+from tidewater.sources.tables import read_table
 
 log = logging.getLogger("tidewater.logs")
 
@@ -20,8 +20,9 @@ SELECT_LEVELS = "error|warning"
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The collected lines, spread over all task slots for the per-row parsing."""
-    return spread(read_table(spark, root, "log_lines"))
+    """The collected lines.  Every log job keeps one copy per file position first,
+    and that shuffle already spreads the lines over all tasks before parsing."""
+    return read_table(spark, root, "log_lines")
 
 
 def app_log_table(spark: SparkSession, root: str) -> DataFrame:

@@ -127,7 +127,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Landed records with rows repeated in every column removed."""
-    return records.drop_duplicates(source_records(spark, root))
+    return records.drop_duplicates(read_table(spark, root, "source_records"))
 
 
 def apply_stages(df: DataFrame, stages: list[str], as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -144,7 +144,8 @@ def apply_stages(df: DataFrame, stages: list[str], as_of=DEFAULT_AS_OF) -> DataF
 
 def apply_stages_job(spark: SparkSession, root: str) -> DataFrame:
     """The documented staged transform with stages cleaning, enrichment and an unknown one."""
-    return apply_stages(source_records(spark, root), ["cleaning", "enrichment", "tidy"])
+    return apply_stages(read_table(spark, root, "source_records"),
+                        ["cleaning", "enrichment", "tidy"])
 
 
 def template_asset_run(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +155,9 @@ def template_asset_run(spark: SparkSession, root: str) -> DataFrame:
     output table) and returned together.
     """
     from tidewater.functions import jsonfields as J
-    raw = source_records(spark, root).select("raw_json")
-    doc = J.parse(F.col("raw_json"))
+    raw = source_records(spark, root).select("raw_json") \
+        .withColumn("_doc", J.parse(F.col("raw_json")))
+    doc = F.col("_doc")
     tagged = raw.select(
         J.as_integer(J.field(doc, "id")).alias("id"), "raw_json",
         F.lit(TEMPLATE_STAMP).alias("processed_at"),
@@ -210,7 +212,7 @@ def latest_versions(batches: DataFrame) -> DataFrame:
 
 def record_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every record id after merging all landed batches."""
-    return latest_versions(source_records(spark, root))
+    return latest_versions(read_table(spark, root, "source_records"))
 
 
 def table_sink_modes(spark: SparkSession, root: str) -> DataFrame:
