@@ -200,3 +200,31 @@ def test_declared_file_sources_read(spark, tmp_path, small):
     assert df.count() == read_table(spark, small, "source_records").count()
     with pytest.raises(ValueError):
         dispatch.read_file_source(spark, path, "xml")
+
+
+def test_mock_records_are_seeded_and_partition_free(spark):
+    from tidewater.sources.mock import mock_records
+    one = mock_records(spark, 500, seed=3, partitions=1).collect()
+    many = mock_records(spark, 500, seed=3, partitions=7).collect()
+    assert one == many
+    assert [r.id for r in one] == list(range(1, 501))
+    assert all(0 <= r.value < 100 and r.type in ("type1", "type2") for r in one)
+    share = sum(r.type == "type1" for r in one) / 500
+    assert 0.6 < share < 0.8
+    assert mock_records(spark, 500, seed=4).collect() != one
+
+
+def test_read_source_by_spec(spark, tmp_path):
+    from tidewater.sources.dispatch import read_source
+    assert read_source(spark, {"type": "mock", "config": {"count": 20}}).count() == 20
+
+    # A made-up API answering one list envelope.
+    def transport(request, timeout):
+        return 200, '{"results": [{"id": 1, "type": "type1"}, {"id": 2}]}'
+    rows = read_source(spark, {"config": {"url": "https://example.invalid/v1"}},
+                       transport=transport).collect()
+    assert [(r.id, r.type) for r in rows] == [(1, "type1"), (2, None)]
+    with pytest.raises(ValueError):
+        read_source(spark, {"type": "ftp"})
+    with pytest.raises(ValueError):
+        read_source(spark, {"type": "file", "config": {"path": str(tmp_path)}})
