@@ -62,6 +62,7 @@ JOBS = {
     "record_upsert_merge": (record_jobs.record_upsert_merge,
                             source_oracles.LATEST_RECORD_VERSIONS),
     "source_volume_daily": (record_jobs.source_volume_daily, source_oracles.DAILY_SOURCE_VOLUME),
+    "source_freshness": (source_jobs.source_freshness, source_oracles.SOURCE_FRESHNESS),
 }
 
 
@@ -98,3 +99,55 @@ def test_min_level_threshold_text_means_info(spark, small):
     info = log_jobs.min_level_filter(spark, small, "INFO").collect()
     assert diff(loud, info) == ""
     assert all(r.severity != "DEBUG" for r in loud)
+
+
+def test_fetch_latency_quantiles_are_close(spark, odd):
+    rows = {r.source_id: r for r in source_jobs.fetch_latency_by_source(spark, odd).collect()}
+    exact = duckdb_rows("""
+        SELECT source_id, count(*), count(*) FILTER (WHERE status_code IS NULL),
+               count(elapsed_ms), quantile_disc(elapsed_ms, 0.5), quantile_disc(elapsed_ms, 0.95),
+               quantile_disc(elapsed_ms, 0.99)
+        FROM fetch_log GROUP BY source_id""", odd, TABLES)
+    for source, n, timeouts, timed, p50, p95, p99 in exact:
+        got = rows[source]
+        assert (got.requests, got.timeouts, got.timed) == (n, timeouts, timed)
+        for approx, want in ((got.p50_ms, p50), (got.p95_ms, p95), (got.p99_ms, p99)):
+            assert (approx is None) == (want is None)
+            if want is not None:
+                assert abs(approx - want) <= 0.05 * abs(want) + 1e-9
+
+
+def test_request_latency_quantiles_are_close(spark, odd):
+    got = {r.path: r for r in log_jobs.request_latency_quantiles(spark, odd).collect()}
+    exact = duckdb_rows(log_oracles.WITH_PARSED + """
+        , latencies AS (
+            SELECT try(obj ->> '$.path') AS path,
+                   CAST(try(obj ->> '$.process_time_ms') AS DOUBLE) AS ms
+            FROM timed WHERE is_object AND logger = 'wfkit.api.requests'
+              AND try(json_type(obj, '$.process_time_ms')) = 'VARCHAR'
+              AND regexp_full_match(try(obj ->> '$.process_time_ms'),
+                                    '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+        )
+        SELECT path, count(*), quantile_disc(ms, 0.5), quantile_disc(ms, 0.95),
+               quantile_disc(ms, 0.99)
+        FROM latencies GROUP BY path""", odd, TABLES)
+    assert set(got) == {row[0] for row in exact}
+    for path, n, p50, p95, p99 in exact:
+        assert got[path].requests == n
+        for approx, want in ((got[path].p50_ms, p50), (got[path].p95_ms, p95),
+                             (got[path].p99_ms, p99)):
+            assert abs(approx - want) <= 0.05 * abs(want) + 1e-9
+
+
+def test_distinct_trace_estimates_are_close(spark, medium):
+    got = {r.bucket_start: r.distinct_traces
+           for r in log_jobs.distinct_trace_estimate(spark, medium).collect()}
+    exact = duckdb_rows(log_oracles.WITH_PARSED + f"""
+        SELECT {log_oracles.HOUR_BUCKET} AS bucket_start,
+               count(DISTINCT regexp_extract(line, 'trace_id=([A-Za-z0-9_]+)', 1))
+        FROM timed WHERE ts IS NOT NULL AND regexp_matches(line, 'trace_id=[A-Za-z0-9_]')
+        GROUP BY ALL""", medium, TABLES)
+    assert len(got) == len(exact)
+    for bucket, n in exact:
+        estimate = got[bucket.replace(tzinfo=None)] if bucket.tzinfo else got[bucket]
+        assert abs(estimate - n) <= 0.05 * n

@@ -85,6 +85,26 @@ SELECT p.source_id, p.date, r.name AS source_name, p.records, p.distinct_ids, p.
 FROM per_day p LEFT JOIN source_registry r ON p.source_id = r.source_id
 """
 
+SOURCE_FRESHNESS = """
+WITH per_batch AS (
+    SELECT source_id, batch_id, count(*) AS records, min(ingested_at) AS arrived,
+           max(ingested_at) AS last
+    FROM source_records GROUP BY source_id, batch_id
+), gaps AS (
+    SELECT *, (epoch_us(arrived) - epoch_us(lag(arrived) OVER (
+                   PARTITION BY source_id ORDER BY arrived, batch_id))) / 3600000000.0 AS gap_hours
+    FROM per_batch
+), per_source AS (
+    SELECT source_id, CAST(sum(records) AS BIGINT) AS records, count(*) AS batches,
+           min(arrived) AS first_ingested_at, max(last) AS last_ingested_at,
+           max(gap_hours) AS max_gap_hours
+    FROM gaps GROUP BY source_id
+)
+SELECT p.source_id, r.name AS source_name, p.records, p.batches, p.first_ingested_at,
+       p.last_ingested_at, p.max_gap_hours
+FROM per_source p LEFT JOIN source_registry r ON p.source_id = r.source_id
+"""
+
 ORACLES = {
     "check_unique": REPEATED_RECORD_IDS,
     "check_not_null": RECORDS_WITHOUT_ID,
@@ -98,4 +118,5 @@ ORACLES = {
     "apply_stages": CLEANED_ENRICHED_RECORDS,
     "record_upsert_merge": LATEST_RECORD_VERSIONS,
     "source_volume_daily": DAILY_SOURCE_VOLUME,
+    "source_freshness": SOURCE_FRESHNESS,
 }
