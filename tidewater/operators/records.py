@@ -199,3 +199,17 @@ def route_by_type(df: DataFrame, routes: dict[str, str], type_col: str) -> DataF
     for type_value, table in reversed(list(routes.items())):
         target = F.when(rtype == type_value, F.lit(table)).otherwise(target)
     return df.withColumn("output_table", target).where(F.col("output_table").isNotNull())
+
+
+def latest_versions(batches: DataFrame) -> DataFrame:
+    """One row per non-NULL id: the version with the latest ``ingested_at``, then the
+    greatest ``raw_json`` (then the greatest source and batch ids).
+
+    A maximum is order-free, so merging batches one by one or all at once gives
+    the same table, and partial aggregation keeps one candidate per id in each
+    task before the shuffle.
+    """
+    ranked = F.struct("ingested_at", "raw_json", "source_id", "batch_id")
+    return batches.where(F.col("id").isNotNull()).groupBy("id") \
+        .agg(F.max(ranked).alias("_v")) \
+        .select("id", "_v.raw_json", "_v.source_id", "_v.batch_id", "_v.ingested_at")

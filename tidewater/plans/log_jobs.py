@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import logs
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger("tidewater.logs")
@@ -30,9 +31,16 @@ def app_log_table(spark: SparkSession, root: str) -> DataFrame:
     return logs.app_logs(log_lines(spark, root))
 
 
+CONTAINER_LOG_SCHEMA = ("stream string, byte_offset bigint, container string, service string, "
+                        "project string, ts timestamp, level string, logger string, "
+                        "message string, line string")
+
+
 def container_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Container log lines with container, service and project labels."""
-    return logs.container_logs(log_lines(spark, root))
+    """Land container log lines with container, service and project labels; read them back."""
+    out = f"{run_folder(spark, 'container_log_ingest')}/container_logs"
+    logs.container_logs(log_lines(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(CONTAINER_LOG_SCHEMA).parquet(out)
 
 
 def system_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +82,15 @@ def service_log_tail(spark: SparkSession, root: str) -> DataFrame:
     return logs.tail_per_service(log_lines(spark, root), 100)
 
 
+LOG_LINE_SCHEMA = ("stream string, byte_offset bigint, collected_at timestamp, job string, "
+                   "docker_meta map<string,string>, line string")
+
+
 def log_reship_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """All log lines with re-shipped copies removed."""
-    return logs.first_shipments(log_lines(spark, root))
+    """Land every line once (its first shipment), report the copies dropped, read it back."""
+    out = f"{run_folder(spark, 'log_reship_dedup')}/log_lines"
+    land_deduplicated(log_lines(spark, root), out)
+    return spark.read.schema(LOG_LINE_SCHEMA).parquet(out)
 
 
 def land_deduplicated(lines: DataFrame, path: str) -> int:

@@ -83,13 +83,28 @@ def batch_stats(spark: SparkSession, root: str) -> DataFrame:
                                             "timestamp_failures", "value_failures")
 
 
-def error_threshold_alert(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+def batch_errors(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
     """Per load batch: transform errors and whether they exceed the threshold."""
     checks = records.record_checks(source_records(spark, root).select("batch_id", "raw_json"))
     stats = records.run_stats(checks, "batch_id")
     return quality.error_threshold(stats, threshold).select("batch_id", "errors", "alert")
 
 
+def error_threshold_alert(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+    """Flag load batches whose errors exceed the threshold; raise an alert record for each.
+
+    The per-batch table is written once; the alert records are written from it
+    and logged, and the table is returned.
+    """
+    base = run_folder(spark, "error_threshold_alert")
+    batch_errors(spark, root, threshold).write.mode("overwrite").parquet(f"{base}/batches")
+    table = spark.read.schema("batch_id bigint, errors bigint, alert boolean") \
+        .parquet(f"{base}/batches")
+    flagged = raise_batch_alerts(table, f"{base}/alerts")
+    log.warning("%d load batches exceeded %d transform errors", flagged, threshold)
+    return table
+
+
 def raise_batch_alerts(alerts: DataFrame, path: str) -> int:
     """Write an alert record for every flagged batch and return how many there were."""
     flagged = alerts.where(F.col("alert"))
@@ -198,21 +213,9 @@ def run_kpis(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.run_kpis(daily_run_metrics(spark, root))
 
 
-def latest_versions(batches: DataFrame) -> DataFrame:
-    """One row per non-NULL id: the version with the latest ``ingested_at``, then the
-    greatest ``raw_json`` (then the greatest source and batch ids).  A maximum is
-    order-free, so merging batches one by one or all at once gives the same table,
-    and partial aggregation keeps one candidate per id in each task before the
-    shuffle."""
-    ranked = F.struct("ingested_at", "raw_json", "source_id", "batch_id")
-    return batches.where(F.col("id").isNotNull()).groupBy("id") \
-        .agg(F.max(ranked).alias("_v")) \
-        .select("id", "_v.raw_json", "_v.source_id", "_v.batch_id", "_v.ingested_at")
-
-
 def record_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every record id after merging all landed batches."""
-    return latest_versions(read_table(spark, root, "source_records"))
+    return records.latest_versions(read_table(spark, root, "source_records"))
 
 
 def table_sink_modes(spark: SparkSession, root: str) -> DataFrame:

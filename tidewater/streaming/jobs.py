@@ -203,3 +203,57 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_WITH_DAY).parquet(summary_path).select(
         F.col("day").alias("date"), "record_count", "type1_count", "type2_count",
         "average_value", "min_value", "max_value", "processed_at")
+
+
+# ---- current-state merge ----------------------------------------------------------------
+
+CURRENT_SCHEMA = ("id bigint, raw_json string, source_id bigint, batch_id bigint, "
+                  "ingested_at timestamp, bucket int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .exists(hadoop_path)
+
+
+def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
+    """Upsert one micro-batch into the current-state table at ``target``.
+
+    The table is partitioned into hash buckets of the id; only buckets the
+    batch touches are read, merged (latest version per id) and rewritten.
+    The merged rows are checkpointed before the write, so the rewrite does not
+    read the files it replaces.  Merging takes a maximum, so replaying a batch
+    leaves the table unchanged.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    incoming = records.latest_versions(batch).withColumn("bucket", bucket)
+    if _exists(spark, target):
+        touched = incoming.select("bucket").distinct()
+        current = spark.read.schema(CURRENT_SCHEMA).parquet(target)
+        current = current.join(touched, "bucket", "left_semi").drop("bucket")
+        merged = records.latest_versions(current.unionByName(incoming.drop("bucket"))) \
+            .withColumn("bucket", bucket)
+    else:
+        merged = incoming
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket").parquet(target)
+
+
+def start_current_state_merge(records_stream: DataFrame, target: str, checkpoint: str,
+                              buckets: int = 64, available_now: bool = True,
+                              interval: str | None = None) -> StreamingQuery:
+    """Merge landing batches into the current-state table as they arrive."""
+    from tidewater.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(records_stream.sparkSession)
+    writer = records_stream.select("id", "raw_json", "source_id", "batch_id", "ingested_at") \
+        .writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda b, i: merge_batch(b, target, buckets))
+    return _start(writer, available_now, interval)
+
+
+def read_current_state(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(CURRENT_SCHEMA).parquet(target).drop("bucket")
