@@ -160,3 +160,11 @@ def test_trace_ids_are_case_sensitive(spark):
                                 ("trace_id=",), ("trace_id=é1",)], "line string")
     got = [r[0] for r in df.select(L.trace_id(F.col("line"))).collect()]
     assert got == ["ab_12", None, None, None]
+
+
+def test_materialize_model_replaces(spark, tmp_path):
+    from tidewater.sinks.tables import materialize_model
+    first = spark.createDataFrame([(1,)], "k int")
+    table = materialize_model(first, "models_test", "my_model", str(tmp_path / "models"))
+    materialize_model(spark.createDataFrame([(2,), (3,)], "k int"), "models_test", "my_model")
+    assert sorted(r.k for r in spark.table(table).collect()) == [2, 3]

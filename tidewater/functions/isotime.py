@@ -1,9 +1,9 @@
 """ISO 8601 timestamp parsing with Python 3.13 ``datetime.fromisoformat`` rules.
 
-The record transform normalises timestamp text the way the Python workflow
-did: parse with ``fromisoformat`` (after reading ``Z`` as ``+00:00``), then
-re-emit ``isoformat()`` and take the wall-clock date and hour, keeping any
-offset instead of converting it.  Spark's own string-to-timestamp cast accepts
+The record transform normalises timestamp text with Python's rules: parse
+with ``fromisoformat`` (after reading ``Z`` as ``+00:00``), then re-emit
+``isoformat()`` and take the wall-clock date and hour, keeping any offset
+instead of converting it.  Spark's own string-to-timestamp cast accepts
 and rejects different inputs (``2024``, ``2024-1-5`` and leading blanks are
 accepted, ``20240115T103000`` and ISO weeks rejected) and converts offsets, so
 the grammar is rebuilt here from anchored regular expressions and field

@@ -1,7 +1,8 @@
 """Record transforms: validity, timestamp and value normalisation, routing, de-duplication.
 
-Landed records carry their truth in ``raw_json``.  The transform follows the
-Python record workflow exactly:
+Landed records carry their truth in ``raw_json``.  The transform applies
+these rules, stated in Python terms because that is where the records come
+from:
 
 * a record is dropped when ``is_valid`` is present and falsy (``false``,
   ``null``, ``0``, ``""``, ``[]``, ``{}``); an absent key keeps it;

@@ -66,3 +66,19 @@ def replace_with_version(spark: SparkSession, table: str, new_rows: DataFrame,
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {table}")
     return location
+
+
+def materialize_model(df: DataFrame, schema: str, model: str, location: str | None = None,
+                      fmt: str = "parquet") -> str:
+    """Store a model's result as table ``schema.model``, replacing the previous result.
+
+    The schema (database) is created when missing, under ``location`` if given.
+    """
+    spark = df.sparkSession
+    if location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    table = f"`{schema}`.`{model}`"
+    write_table(df, table, "replace", fmt)
+    return table
