@@ -168,3 +168,34 @@ def test_materialize_model_replaces(spark, tmp_path):
     table = materialize_model(first, "models_test", "my_model", str(tmp_path / "models"))
     materialize_model(spark.createDataFrame([(2,), (3,)], "k int"), "models_test", "my_model")
     assert sorted(r.k for r in spark.table(table).collect()) == [2, 3]
+
+
+def _app_rows(spark, rows):
+    return spark.createDataFrame(rows, "ts timestamp, level string, errors long")
+
+
+def test_last_value_per_series(spark):
+    t = [dt.datetime(2024, 1, 1, h) for h in range(4)]
+    points = spark.createDataFrame([("a", t[0], 1), ("a", t[2], 5), ("a", t[3], None),
+                                    ("b", t[1], 7)], "series string, bucket timestamp, v long")
+    got = sorted(logs.last_value_per_series(points, ["series"], "bucket", "v").collect())
+    assert got == [("a", t[2], 5), ("b", t[1], 7)]
+
+
+def test_sliding_rate_counts_each_covering_window(spark):
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rows = [(base + dt.timedelta(minutes=m), "info", None) for m in (0, 10, 40)]
+    got = logs.sliding_rate(_app_rows(spark, rows), "level", 3600, 1800).collect()
+    counts = {r.window_start: round(r.lines_per_second * 3600) for r in got}
+    assert counts == {base - dt.timedelta(minutes=30): 2, base: 3,
+                      base + dt.timedelta(minutes=30): 1}
+
+
+def test_summary_pages(spark, small):
+    from tidewater.operators import warehouse
+    from tidewater.sources.tables import read_table
+    summary = warehouse.daily_summary(
+        warehouse.staged_data(read_table(spark, small, "source_records")))
+    pages = [warehouse.summary_page(summary, p).collect() for p in (1, 2)]
+    assert [r.position for r in pages[0]] == [1, 2, 3, 4, 5]
+    assert [r.position for r in pages[1]] == [6, 7, 8, 9, 10]

@@ -129,3 +129,9 @@ def run_kpis(metrics: DataFrame) -> DataFrame:
     """Total records processed and the plain mean of the daily success rates."""
     return metrics.agg(F.sum("records_processed").cast("long").alias("total_records_processed"),
                        F.avg("success_rate").alias("mean_success_rate"))
+
+
+def summary_page(summary: DataFrame, page: int, size: int = 5) -> DataFrame:
+    """One page of the numbered summary listing (page 1 holds positions 1..size)."""
+    first = (page - 1) * size + 1
+    return recent_summaries(summary).where(F.col("position").between(first, first + size - 1))
