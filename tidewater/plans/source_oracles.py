@@ -74,7 +74,7 @@ CASE json_type(raw_json, '$.is_valid')
 
 DAILY_SOURCE_VOLUME = f"""
 WITH flagged AS (
-    SELECT source_id, CAST(ingested_at AS DATE) AS date, id, {KEEP_RULE} AS keep
+    SELECT source_id, CAST(timezone('UTC', ingested_at) AS DATE) AS date, id, {KEEP_RULE} AS keep
     FROM source_records
 ), per_day AS (
     SELECT source_id, date, count(*) AS records, count(DISTINCT id) AS distinct_ids,
