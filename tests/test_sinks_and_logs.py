@@ -199,3 +199,15 @@ def test_summary_pages(spark, small):
     pages = [warehouse.summary_page(summary, p).collect() for p in (1, 2)]
     assert [r.position for r in pages[0]] == [1, 2, 3, 4, 5]
     assert [r.position for r in pages[1]] == [6, 7, 8, 9, 10]
+
+
+def test_reshipped_copies_report(spark):
+    rows = [("s", 0, dt.datetime(2024, 1, 1, 0, m), "wfapp", None, "x") for m in (0, 5)] + \
+        [("s", 1, dt.datetime(2024, 1, 1), "wfapp", None, "y")]
+    df = spark.createDataFrame(rows, "stream string, byte_offset long, collected_at timestamp, "
+                                     "job string, docker_meta map<string,string>, line string")
+    report = logs.reshipped_copies(df).first()
+    assert (report.lines_in, report.lines_out, report.copies_dropped) == (3, 2, 1)
+    first = logs.first_shipments(df).collect()
+    assert sorted((r.byte_offset, r.collected_at) for r in first) == [
+        (0, dt.datetime(2024, 1, 1, 0, 0)), (1, dt.datetime(2024, 1, 1))]

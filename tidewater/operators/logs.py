@@ -300,32 +300,3 @@ def distinct_traces(log_lines: DataFrame, bucket_seconds: int = 3600,
     return parsed.where(F.col("ts").isNotNull() & F.col("trace_id").isNotNull()) \
         .groupBy(L.time_bucket(F.col("ts"), bucket_seconds).alias("bucket_start")) \
         .agg(F.approx_count_distinct("trace_id", rsd).alias("distinct_traces"))
-
-
-def as_utc(value: str) -> dt.datetime:
-    """Parse an ISO instant such as ``2024-01-01T00:00:00Z`` into an aware datetime."""
-    return dt.datetime.fromisoformat(value.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
-
-
-def last_value_per_series(points: DataFrame, series: list[str], time_col: str,
-                          value_col: str) -> DataFrame:
-    """Each series reduced to its latest point with a non-NULL value.
-
-    ``max_by`` keeps one candidate per series in every task before the shuffle.
-    """
-    return points.where(F.col(value_col).isNotNull()).groupBy(*series).agg(
-        F.max(time_col).alias(time_col), F.max_by(value_col, time_col).alias(value_col))
-
-
-def sliding_rate(app: DataFrame, label: str, range_seconds: int, step_seconds: int
-                 ) -> DataFrame:
-    """Lines per second by label over ``range_seconds`` windows every ``step_seconds``.
-
-    Windows are epoch-aligned ``[start, start + range)``; each line counts in
-    every window that covers it, as a range query evaluated at each step does.
-    """
-    window = F.window("ts", f"{range_seconds} seconds", f"{step_seconds} seconds")
-    return app.where(F.col("ts").isNotNull()).groupBy(window.alias("w"), label) \
-        .agg((F.count(F.lit(1)) / range_seconds).alias("lines_per_second")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                label, "lines_per_second")

@@ -48,12 +48,6 @@ def delete_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~F.coalesce(condition, F.lit(False)))
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location") \
-        .select("data_type").collect()
-    return rows[0][0]
-
-
 def replace_with_version(spark: SparkSession, table: str, new_rows: DataFrame,
                          versions_root: str) -> str:
     """Write ``new_rows`` as a new version folder and switch ``table`` to it.
