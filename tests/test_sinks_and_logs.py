@@ -211,3 +211,13 @@ def test_reshipped_copies_report(spark):
     first = logs.first_shipments(df).collect()
     assert sorted((r.byte_offset, r.collected_at) for r in first) == [
         (0, dt.datetime(2024, 1, 1, 0, 0)), (1, dt.datetime(2024, 1, 1))]
+
+
+def test_stream_tables_read_empty_before_first_batch(spark, tmp_path):
+    from tidewater.streaming import jobs
+    missing = str(tmp_path / "never-written")
+    assert jobs.live_log_counts(spark, missing).count() == 0
+    assert jobs.daily_summary_view(spark, missing).count() == 0
+    assert jobs.read_summary(spark, missing).count() == 0
+    assert jobs.read_current_state(spark, missing).count() == 0
+    assert jobs.read_record_table(spark, missing).count() == 0

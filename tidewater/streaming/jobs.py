@@ -51,6 +51,20 @@ def landing_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .exists(hadoop_path)
+
+
+def _read(spark: SparkSession, schema, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table when nothing was committed yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _start(writer, available_now: bool, interval: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -103,7 +117,7 @@ def start_live_log_metrics(app_stream: DataFrame, partials: str, checkpoint: str
 def live_log_counts(spark: SparkSession, partials: str) -> DataFrame:
     """Current counts per bucket and level, merged from every micro-batch's partial counts."""
     schema = "bucket_start timestamp, level string, lines bigint, batch_id bigint"
-    return spark.read.schema(schema).parquet(partials) \
+    return _read(spark, schema, partials) \
         .groupBy("bucket_start", "level").agg(F.sum("lines").cast("long").alias("lines"))
 
 
@@ -119,8 +133,7 @@ def start_record_etl(records_stream: DataFrame, target: str, checkpoint: str, as
 
 
 def read_record_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(TRANSFORMED_RECORDS).parquet(target) \
-        .select(*records.TRANSFORMED_COLUMNS)
+    return _read(spark, TRANSFORMED_RECORDS, target).select(*records.TRANSFORMED_COLUMNS)
 
 
 def _summary_partials(transformed: DataFrame) -> DataFrame:
@@ -148,7 +161,7 @@ def daily_summary_view(spark: SparkSession, partials: str) -> DataFrame:
     schema = ("date date, record_count bigint, type1_count bigint, type2_count bigint, "
               "value_sum double, value_n bigint, min_value double, max_value double, "
               "batch_id bigint")
-    merged = spark.read.schema(schema).parquet(partials).groupBy("date").agg(
+    merged = _read(spark, schema, partials).groupBy("date").agg(
         F.sum("record_count").cast("long").alias("record_count"),
         F.sum("type1_count").cast("long").alias("type1_count"),
         F.sum("type2_count").cast("long").alias("type2_count"),
@@ -200,7 +213,7 @@ def start_incremental_refresh(records_stream: DataFrame, staged_path: str, summa
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_WITH_DAY).parquet(summary_path).select(
+    return _read(spark, SUMMARY_WITH_DAY, summary_path).select(
         F.col("day").alias("date"), "record_count", "type1_count", "type2_count",
         "average_value", "min_value", "max_value", "processed_at")
 
@@ -211,13 +224,6 @@ CURRENT_SCHEMA = ("id bigint, raw_json string, source_id bigint, batch_id bigint
                   "ingested_at timestamp, bucket int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
-        .exists(hadoop_path)
-
-
 def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """Upsert one micro-batch into the current-state table at ``target``.
 
@@ -256,4 +262,4 @@ def start_current_state_merge(records_stream: DataFrame, target: str, checkpoint
 
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(target).drop("bucket")
+    return _read(spark, CURRENT_SCHEMA, target).drop("bucket")
