@@ -24,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import jsonfields as J
 from tidewater.functions.isotime import with_python_isoformat
@@ -37,12 +38,12 @@ LOW_BELOW, MEDIUM_BELOW, HIGH_BELOW = 20, 50, 80
 TRANSFORMED_COLUMNS = ["id", "timestamp", "date", "hour", "value", "value_raw",
                        "was_capped", "value_category", "type", "processed_at"]
 
+
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    """``processed_at`` stamp: a fixed instant when given, else the query's start time."""
+    """``processed_at`` stamp: a fixed instant (datetime or ISO text) when given, else the
+    query's start time."""
     if as_of is None:
         return F.current_timestamp()
-    if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
     return F.lit(as_of).cast("timestamp")
 
 
@@ -183,7 +184,6 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     Map and variant columns cannot be compared by Spark, so those rows are
     compared on a canonical JSON rendering while the original values are kept.
     """
-    from pyspark.sql import types as T
     awkward = [f.name for f in df.schema.fields
                if isinstance(f.dataType, (T.MapType, T.VariantType))]
     if not awkward:

@@ -15,7 +15,7 @@ day is summed map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.isotime import sql_timestamp
@@ -30,7 +30,8 @@ SUMMARY_COLUMNS = ["date", "record_count", "type1_count", "type2_count", "averag
                    "min_value", "max_value"]
 
 
-def category(type_col) -> "F.Column":
+def category(type_col: Column) -> Column:
+    """Category of a record type in the staging model."""
     out = F.lit(OTHER_CATEGORY)
     for type_value, name in reversed(list(CATEGORY_OF_TYPE.items())):
         out = F.when(type_col == type_value, F.lit(name)).otherwise(out)
