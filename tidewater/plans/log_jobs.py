@@ -109,40 +109,50 @@ def late_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_rate_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per second by level (as written, NULL its own series) in each UTC hour."""
     return logs.rate_by(app_log_table(spark, root), "level")
 
 
 def log_rate_by_component(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per second by the line's own component in each UTC hour."""
     return logs.rate_by(app_log_table(spark, root), "component")
 
 
 def error_count_series(spark: SparkSession, root: str) -> DataFrame:
+    """Number of lines at level exactly ``error`` in each non-empty UTC hour."""
     return logs.error_counts(app_log_table(spark, root))
 
 
 def total_errors_stat(spark: SparkSession, root: str) -> DataFrame:
+    """The error stat: the most recent non-empty hour of the error series."""
     return logs.last_point(error_count_series(spark, root))
 
 
 def top_components(spark: SparkSession, root: str) -> DataFrame:
+    """The five components with most lines in each UTC hour (ties by name, NULL first)."""
     return logs.top_per_bucket(app_log_table(spark, root), "component", 5)
 
 
 def top_loggers(spark: SparkSession, root: str, component: str | None = None) -> DataFrame:
+    """The five loggers with most lines in each UTC hour; ``component`` narrows to one component."""
     return logs.top_per_bucket(app_log_table(spark, root), "logger", 5, component=component)
 
 
 def cli_error_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Entries whose own component is ``cli`` and level is ``error``, as the CLI panel shows."""
     return logs.cli_errors(app_log_table(spark, root))
 
 
 def request_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request lines with their client (4xx) and server (5xx) error counts."""
     return logs.request_error_rate(logs.request_lines(log_lines(spark, root)))
 
 
 def request_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile processing time per API path."""
     return logs.latency_quantiles(logs.request_lines(log_lines(spark, root)))
 
 
 def distinct_trace_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct trace ids per UTC hour."""
     return logs.distinct_traces(log_lines(spark, root))

@@ -60,6 +60,7 @@ def run_record_etl(records_df: DataFrame, output_path: str, as_of=DEFAULT_AS_OF)
 
 
 def read_transformed(spark: SparkSession, path: str) -> DataFrame:
+    """The transformed record table at ``path``, read with its declared schema."""
     return spark.read.schema(TRANSFORMED_RECORDS).parquet(path).select(*TRANSFORMED_COLUMNS)
 
 

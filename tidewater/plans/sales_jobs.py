@@ -26,29 +26,35 @@ FIRST_ROW_CATEGORY = "Board Games"
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order export behind the sales dashboard."""
     return read_table(spark, root, "sales_orders")
 
 
 def sales_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct category of the order export, exactly as written, NULL included."""
     return sales.categories(orders(spark, root))
 
 
 def orders_by_category(spark: SparkSession, root: str, category_pattern: str = "%",
                        year_pattern: str = "%") -> DataFrame:
+    """Monthly sales per category for orders matching LIKE patterns on category and year."""
     return sales.monthly_sales_by_category(orders(spark, root), category_pattern, year_pattern)
 
 
 def positive_values(spark: SparkSession, root: str) -> DataFrame:
+    """The documented example model: orders with positive sales as id, name, value, stamp."""
     return sales.positive_values(orders(spark, root), DEFAULT_AS_OF)
 
 
 def sql_parameter_query(spark: SparkSession, root: str) -> DataFrame:
+    """A user SELECT over the orders with bound named parameters."""
     return sql_query(spark, PARAMETER_QUERY, PARAMETER_VALUES,
                      tables={"sales_orders": orders(spark, root)})
 
 
 def sql_first_row_job(spark: SparkSession, root: str, category: str = FIRST_ROW_CATEGORY
                       ) -> DataFrame:
+    """The first row of a parameterised query (largest sale of a category), or no row."""
     return sql_first_row(spark, FIRST_ROW_QUERY, {"cat": category},
                          tables={"sales_orders": orders(spark, root)})
 
