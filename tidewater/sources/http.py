@@ -106,3 +106,15 @@ def request_table(df: DataFrame, keys: list[str]) -> DataFrame:
     """The request columns (and ``keys``) of a table of requests, without anything else."""
     return df.select(*keys, "url", F.coalesce("method", F.lit("GET")).alias("method"),
                      "headers", "params")
+
+
+def fetch_and_land(requests: DataFrame, path: str, transport: Transport | None = None,
+                   **options) -> DataFrame:
+    """Fetch every request once, write the responses to ``path`` and read them back.
+
+    Downstream steps (unwrapping, counting) read the landed bodies, so a task
+    that Spark re-runs later never calls the endpoint again.
+    """
+    fetched = fetch(requests, transport, **options)
+    fetched.write.mode("overwrite").parquet(path)
+    return requests.sparkSession.read.schema(fetched.schema).parquet(path)
