@@ -296,8 +296,12 @@ def distinct_traces(log_lines: DataFrame, bucket_seconds: int = 3600,
                     rsd: float = 0.01) -> DataFrame:
     """Approximate distinct trace ids per bucket (HyperLogLog++, relative error ``rsd``)."""
     lines = first_shipments(log_lines.select("stream", "byte_offset", "collected_at", "line"))
-    parsed = parse_json_line(lines).select("ts", L.trace_id(F.col("line")).alias("trace_id"))
-    return parsed.where(F.col("ts").isNotNull() & F.col("trace_id").isNotNull()) \
+    # The trace id comes from the raw line, so lines without one are dropped before
+    # their JSON is parsed.
+    traced = lines.withColumn("trace_id", L.trace_id(F.col("line"))) \
+        .where(F.col("trace_id").isNotNull())
+    parsed = parse_json_line(traced).select("ts", "trace_id")
+    return parsed.where(F.col("ts").isNotNull()) \
         .groupBy(L.time_bucket(F.col("ts"), bucket_seconds).alias("bucket_start")) \
         .agg(F.approx_count_distinct("trace_id", rsd).alias("distinct_traces"))
 
