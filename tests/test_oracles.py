@@ -63,6 +63,7 @@ JOBS = {
                             source_oracles.LATEST_RECORD_VERSIONS),
     "source_volume_daily": (record_jobs.source_volume_daily, source_oracles.DAILY_SOURCE_VOLUME),
     "source_freshness": (source_jobs.source_freshness, source_oracles.SOURCE_FRESHNESS),
+    "source_redeliveries": (source_jobs.source_redeliveries, source_oracles.SOURCE_REDELIVERIES),
 }
 
 

@@ -50,3 +50,26 @@ def fetch_latency(fetch_log: DataFrame, registry: DataFrame, accuracy: int = 10_
         "source_id", "source_name", "requests", "timeouts", "timed",
         F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
         F.col("_q")[2].alias("p99_ms"))
+
+
+def source_redeliveries(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per source (NULL its own group): rows, distinct ids, exact re-deliveries (rows that
+    repeat an earlier row of the same id and raw JSON) and corrected ids (ids delivered
+    with more than one raw JSON).  Rows without an id count only in ``records``.
+
+    Rows are first reduced to one row per (source, id, raw JSON) with its count,
+    so an id or source holding most rows is counted map-side.
+    """
+    versions = records.groupBy("source_id", "id", "raw_json").agg(
+        F.count(F.lit(1)).alias("copies"))
+    per_id = versions.groupBy("source_id", "id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    per_source = per_id.groupBy("source_id").agg(
+        F.sum("rows").cast("long").alias("records"),
+        F.count("id").alias("distinct_ids"),
+        F.sum(F.when(F.col("id").isNotNull(), F.col("rows") - F.col("versions"))
+              .otherwise(F.lit(0))).cast("long").alias("exact_repeats"),
+        F.count_if(F.col("id").isNotNull() & (F.col("versions") > 1)).alias("corrected_ids"))
+    names = registry.select(F.col("source_id").alias("_sid"), F.col("name").alias("source_name"))
+    return per_source.join(names, per_source["source_id"] == names["_sid"], "left").select(
+        "source_id", "source_name", "records", "distinct_ids", "exact_repeats", "corrected_ids")

@@ -105,6 +105,25 @@ SELECT p.source_id, r.name AS source_name, p.records, p.batches, p.first_ingeste
 FROM per_source p LEFT JOIN source_registry r ON p.source_id = r.source_id
 """
 
+SOURCE_REDELIVERIES = """
+WITH versions AS (
+    SELECT source_id, id, raw_json, count(*) AS copies FROM source_records
+    GROUP BY source_id, id, raw_json
+), per_id AS (
+    SELECT source_id, id, sum(copies) AS rows, count(*) AS versions FROM versions
+    GROUP BY source_id, id
+), per_source AS (
+    SELECT source_id, CAST(sum(rows) AS BIGINT) AS records, count(id) AS distinct_ids,
+           CAST(sum(CASE WHEN id IS NOT NULL THEN rows - versions ELSE 0 END) AS BIGINT)
+               AS exact_repeats,
+           count(*) FILTER (WHERE id IS NOT NULL AND versions > 1) AS corrected_ids
+    FROM per_id GROUP BY source_id
+)
+SELECT p.source_id, r.name AS source_name, p.records, p.distinct_ids, p.exact_repeats,
+       p.corrected_ids
+FROM per_source p LEFT JOIN source_registry r ON p.source_id = r.source_id
+"""
+
 ORACLES = {
     "check_unique": REPEATED_RECORD_IDS,
     "check_not_null": RECORDS_WITHOUT_ID,
@@ -119,4 +138,5 @@ ORACLES = {
     "record_upsert_merge": LATEST_RECORD_VERSIONS,
     "source_volume_daily": DAILY_SOURCE_VOLUME,
     "source_freshness": SOURCE_FRESHNESS,
+    "source_redeliveries": SOURCE_REDELIVERIES,
 }
