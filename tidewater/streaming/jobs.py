@@ -194,7 +194,9 @@ def refresh_batch(batch: DataFrame, batch_id: int, staged_path: str, summary_pat
         .withColumn("day", F.to_date("timestamp")).withColumn("batch_id", F.lit(batch_id))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day", "batch_id").parquet(staged_path)
-    touched = staged.select("day").distinct()
+    # The days this batch touched, read back from the partitions it just wrote.
+    touched = spark.read.schema(STAGED_WITH_DAY).parquet(staged_path) \
+        .where(F.col("batch_id") == batch_id).select("day").distinct()
     everything = spark.read.schema(STAGED_WITH_DAY).parquet(staged_path)
     affected = everything.join(touched, everything["day"].eqNullSafe(touched["day"]), "left_semi")
     summary = warehouse.daily_summary(affected.drop("day"), as_of) \
@@ -235,7 +237,8 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    incoming = records.latest_versions(batch).withColumn("bucket", bucket)
+    # Reduced once and kept: the batch's buckets and its rows are both needed.
+    incoming = records.latest_versions(batch).withColumn("bucket", bucket).checkpoint(eager=True)
     if _exists(spark, target):
         touched = incoming.select("bucket").distinct()
         current = spark.read.schema(CURRENT_SCHEMA).parquet(target)
