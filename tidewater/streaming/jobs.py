@@ -237,8 +237,8 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    # Reduced once and kept: the batch's buckets and its rows are both needed.
-    incoming = records.latest_versions(batch).withColumn("bucket", bucket).checkpoint(eager=True)
+    # Reduced once and kept for this batch: its buckets and its rows are both needed.
+    incoming = records.latest_versions(batch).withColumn("bucket", bucket).persist()
     if _exists(spark, target):
         touched = incoming.select("bucket").distinct()
         current = spark.read.schema(CURRENT_SCHEMA).parquet(target)
@@ -250,6 +250,7 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bucket").parquet(target)
+    incoming.unpersist()
 
 
 def start_current_state_merge(records_stream: DataFrame, target: str, checkpoint: str,
