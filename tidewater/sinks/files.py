@@ -14,12 +14,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | str =
     (dynamic partition overwrite), so a rerun for some dates leaves every other
     date untouched.  NULL values get their own default partition folder.
 
-    Rows are not shuffled by date: each task writes its own files into the
-    folders of the dates it holds, so a day holding a third of all rows is
-    still written by many tasks in parallel.
+    Rows are rebalanced by the partition columns first (Spark's ``REBALANCE``
+    hint): each date is written by few tasks, so the folder holds a few large
+    files instead of one small file per input task, and adaptive execution
+    splits a date holding a third of all rows over several tasks.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    writer = df.write.mode(mode).partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
