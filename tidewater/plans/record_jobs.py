@@ -183,6 +183,7 @@ def template_asset_run(spark: SparkSession, root: str) -> DataFrame:
     obs = Observation("routed")
     routed.observe(obs, *[F.count_if(F.col("output_table") == t).alias(t)
                           for t in TEMPLATE_ROUTES.values()]) \
+        .hint("rebalance", "output_table") \
         .write.mode("overwrite").partitionBy("output_table").parquet(out)
     log.info("template workflow routed %s", obs.get)
     return spark.read.schema("id bigint, raw_json string, processed_at string, output_table string") \

@@ -192,7 +192,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, staged_path: str, summary_pat
     spark = batch.sparkSession
     staged = warehouse.staged_data(batch, as_of) \
         .withColumn("day", F.to_date("timestamp")).withColumn("batch_id", F.lit(batch_id))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    staged.hint("rebalance", "day").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day", "batch_id").parquet(staged_path)
     # The days this batch touched, read back from the partitions it just wrote.
     touched = spark.read.schema(STAGED_WITH_DAY).parquet(staged_path) \
@@ -248,8 +249,8 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(target)
+    merged.hint("rebalance", "bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
     incoming.unpersist()
 
 
