@@ -228,3 +228,22 @@ def test_read_source_by_spec(spark, tmp_path):
         read_source(spark, {"type": "ftp"})
     with pytest.raises(ValueError):
         read_source(spark, {"type": "file", "config": {"path": str(tmp_path)}})
+
+
+def test_fetch_and_land_calls_each_endpoint_once(spark, tmp_path):
+    # A made-up transport that counts calls in files, since tasks run in other processes.
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def transport(request, timeout):
+        (calls / f"{request['fetch_id']}-{os.getpid()}-{len(list(calls.iterdir()))}").touch()
+        return 200, '[{"id": %d}]' % request["fetch_id"]
+
+    rows = [(i, f"https://example.invalid/{i}", "GET", None, {}) for i in range(5)]
+    df = spark.createDataFrame(rows, "fetch_id long, url string, method string, "
+                                     "headers map<string,string>, params map<string,string>")
+    landed = http.fetch_and_land(df, str(tmp_path / "responses"), transport, retries=0)
+    records = envelopes.fetch_records(landed).collect()
+    assert sorted((r.fetch_id, r.id) for r in records) == [(i, i) for i in range(5)]
+    assert landed.count() == 5
+    assert len(list(calls.iterdir())) == 5
