@@ -27,7 +27,7 @@ from tidewater.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_50k.json"
 NEVER = np.int64(1) << 40
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Bytes up to which pieces are cut and merged many at a time.
 SHORT = 100
 
@@ -371,25 +371,38 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the token ids of ``text`` as a new last column ``ids``."""
+    for batch in batches:
+        kept = [c for c in batch.schema.names if c != ids]
+        for first, end, data, offsets in text_chunks(batch.column(text)):
+            tokens, counts = encoder.encode(data, offsets)
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
+                                             pa.array(tokens, pa.int32()))
+            rows = batch.slice(first, end - first)
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), lists], [*kept, ids])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], entries: list[bytes], ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the text of ``ids`` as a new last column ``text``."""
+    pieces = Pieces(entries)
+    for batch in batches:
+        kept = [c for c in batch.schema.names if c != text]
+        lists = batch.column(ids)
+        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        texts = [t.decode("utf-8", "replace") for t in pieces.join(lists.flatten().to_numpy(), counts)]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())],
+                                         [*kept, text])
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of column ``text`` as an array column ``ids``.
 
     A NULL or empty text has no ids.  Other columns stay as they are; a column
     already called ``ids`` is replaced.
     """
-    kept = [c for c in docs.columns if c != ids]
-    schema = docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = speculative_encoder(vocabulary)
-        for batch in batches:
-            for first, end, data, offsets in text_chunks(batch.column(text)):
-                tokens, counts = encoder.encode(data, offsets)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
-                                                 pa.array(tokens, pa.int32()))
-                rows = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), lists], [*kept, ids])
-    return docs.mapInArrow(encode, schema)
+    schema = docs.drop(ids).withColumn(ids, F.array(F.lit(0))).schema
+    return docs.mapInArrow(lambda batches: encoded(batches, speculative_encoder(vocabulary), text, ids), schema)
 
 
 def decode_texts(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -397,38 +410,31 @@ def decode_texts(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text
 
     A NULL array gives an empty text; ids outside the vocabulary are an error.
     """
-    kept = [c for c in docs.columns if c != text]
-    schema = docs.select(*kept, F.lit("").alias(text)).schema
     entries = vocabulary.entries
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(entries)
-        for batch in batches:
-            lists = batch.column(ids)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            texts = [t.decode("utf-8", "replace") for t in pieces.join(lists.flatten().to_numpy(), counts)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())],
-                                             [*kept, text])
-    return docs.mapInArrow(decode, schema)
+    schema = docs.drop(text).withColumn(text, F.lit("")).schema
+    return docs.mapInArrow(lambda batches: decoded(batches, entries, ids, text), schema)
 
 
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per document the number of tokens and digests of its ids and of the text they decode to."""
-    entries = vocabulary.entries
-    encoded = decode_texts(encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    """Per document the number of tokens and digests of its ids and of the text they decode to.
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Pieces([b"%d," % i for i in range(len(entries))])
-        for batch in batches:
+    Encodes, decodes and digests batch by batch in one task, so that ids and
+    decoded texts don't leave it.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Pieces([b"%d," % i for i in range(len(vocabulary.entries))])
+        tokens = encoded(batches, speculative_encoder(vocabulary), "text", "ids")
+        for batch in decoded(tokens, vocabulary.entries, "ids", "decoded"):
             lists = batch.column("ids")
             counts = lists.value_lengths().to_numpy(zero_copy_only=False)
-            written = [hashlib.sha256(n[:-1]).hexdigest()
-                       for n in numbers.join(lists.flatten().to_numpy(), counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()),
-                 batch.column("decoded")], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
-    digests = encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded string")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+            written = numbers.join(lists.flatten().to_numpy(), counts)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
+                "ids_sha256": [hashlib.sha256(n[:-1]).hexdigest() for n in written],
+                "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in batch.column("decoded").to_pylist()],
+            })
+    return docs.select("doc_id", "text").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 # Code points that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\v\f\r"
 
