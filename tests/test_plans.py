@@ -38,11 +38,12 @@ def test_relationship_check_aggregates_children_map_side(spark, small):
     assert "LeftAnti" in plan and "partial_count" in plan
 
 
-def test_spread_only_touches_inputs_smaller_than_the_slots(spark):
-    from tidewater.sources.tables import spread
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, slots * 2)
-    assert spread(many) is many
-    one = spark.range(0, 1000, 1, 1)
-    assert spread(one).rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread(one).collect()) == list(range(1000))
+def test_spread_follows_the_session_setting(spark):
+    from tidewater.sources.tables import PARSE_PARTITIONS, spread
+    one = spark.range(1000).coalesce(1)
+    assert spread(one) is one
+    spark.conf.set(PARSE_PARTITIONS, "7")
+    try:
+        assert spread(one).rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)

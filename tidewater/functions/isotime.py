@@ -38,17 +38,17 @@ _REST = 1 << 30  # "to the end of the string" for substr
 # the seconds are read, and glued to compact seconds when at least two digits follow).
 _FRACTION = "[0-9]+"
 _SEPARATED_TIME = (f"^[0-9]{{2}}(?::[0-9]{{2}}(?::[0-9]{{2}}(?:[.,:]{_FRACTION})?"
-                   f"|[.,]{_FRACTION})?)?$")
+                   f"|[.,]{_FRACTION})?)?\\z")
 _COMPACT_TIME = (f"^[0-9]{{2}}(?:[.,]{_FRACTION}|[0-9]{{2}}(?:[.,]{_FRACTION}"
-                 f"|[0-9]{{2}}(?:[.,]{_FRACTION}|[0-9]{{2,}})?)?)?$")
+                 f"|[0-9]{{2}}(?:[.,]{_FRACTION}|[0-9]{{2,}})?)?)?\\z")
 # Before an offset the parser also ignores one ASCII character after a complete
 # component, and anything after a fraction of six or more digits.
-_TRAILING_CHAR = ("^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2})?)?[\\x00-\\x7F]$"
-                  "|^[0-9]{2}(?:[0-9]{2}(?:[0-9]{2})?)?[\\x00-\\x7F]$")
+_TRAILING_CHAR = ("^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2})?)?[\\x00-\\x7F]\\z"
+                  "|^[0-9]{2}(?:[0-9]{2}(?:[0-9]{2})?)?[\\x00-\\x7F]\\z")
 _TRAILING_JUNK = ("^[0-9]{2}(?::[0-9]{2}(?::[0-9]{2}[.,:]|[.,])|[.,]"
-                  "|[0-9]{2}(?:[.,]|[0-9]{2}[.,]?))[0-9]{6}[0-9]*[^0-9].*$")
-_YMD_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{8}$"
-_WEEK_DATE = "^[0-9]{4}(?:-W[0-9]{2}(?:-[0-9])?|W[0-9]{2}[0-9]?)$"
+                  "|[0-9]{2}(?:[.,]|[0-9]{2}[.,]?))[0-9]{6}[0-9]*[^0-9].*\\z")
+_YMD_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z|^[0-9]{8}\\z"
+_WEEK_DATE = "^[0-9]{4}(?:-W[0-9]{2}(?:-[0-9])?|W[0-9]{2}[0-9]?)\\z"
 
 
 def _rest(s: Column, start) -> Column:
@@ -93,9 +93,9 @@ def _clock_steps(c, text: Column, tag: str, before_offset: Column | None) -> lis
     rest = col("rest")
     return [
         {c(f"{tag}_valid"): valid,
-         c(f"{tag}_has_m"): minute.rlike("^[0-9]{2}$"),
+         c(f"{tag}_has_m"): minute.rlike("^[0-9]{2}\\z"),
          c(f"{tag}_m_text"): minute, c(f"{tag}_s_text"): second},
-        {c(f"{tag}_has_s"): has_minute & col("s_text").rlike("^[0-9]{2}$")},
+        {c(f"{tag}_has_s"): has_minute & col("s_text").rlike("^[0-9]{2}\\z")},
         {c(f"{tag}_rest"): _rest(text, read + 1)},
         {c(f"{tag}_h"): _two_digits(text, 1),
          c(f"{tag}_m"): F.when(has_minute, col("m_text").try_cast("int")).otherwise(F.lit(0)),
@@ -109,7 +109,7 @@ def _clock_steps(c, text: Column, tag: str, before_offset: Column | None) -> lis
 # The form most timestamps take: YYYY-MM-DDTHH:MM:SS, up to six fraction digits,
 # optionally Z or +hh:mm.  Its fields sit at fixed positions.
 _COMMON = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-           "(?:\\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+           "(?:\\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?\\z")
 
 
 def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
@@ -138,7 +138,7 @@ def with_python_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
         return text.substr(start, length).try_cast("int")
 
     fraction = F.regexp_extract(text, "\\.([0-9]{1,6})", 1)
-    zone = F.regexp_extract(text, "(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    zone = F.regexp_extract(text, "(Z|[+-][0-9]{2}:[0-9]{2})\\z", 1)
     df = df.withColumns({
         c("y"): num(1, 4), c("mo"): num(6, 2), c("d"): num(9, 2), c("h"): num(12, 2),
         c("mi"): num(15, 2), c("s"): num(18, 2), c("us"): _micros(fraction),
@@ -187,7 +187,7 @@ def _general_isoformat(df: DataFrame, text_col: str, out: str) -> DataFrame:
     run_end = col("run_end")
     dashed_week = (F.when(n < 8, -1)
                    .when((n > 8) & (c9 == "-"),
-                         F.when(n == 9, -1).when((n > 10) & c11.rlike("^[0-9]$"), 8).otherwise(10))
+                         F.when(n == 9, -1).when((n > 10) & c11.rlike("^[0-9]\\z"), 8).otherwise(10))
                    .otherwise(8))
     compact_week = F.when(run_end < 9, run_end).when(run_end % 2 == 0, 7).otherwise(8)
     time_text, clock_text, zone_text = col("time"), col("clock"), col("zone")
@@ -275,7 +275,7 @@ def sql_timestamp(text: Column) -> Column:
     """
     pattern = ("^([0-9]{4})-([0-9]{2})-([0-9]{2})"
                "(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]+))?)?)?"
-               "(?:Z|[+-][0-9]{2}:?[0-9]{2})?$")
+               "(?:Z|[+-][0-9]{2}:?[0-9]{2})?\\z")
     # One extraction of all fields, split on a separator that cannot occur in them.
     fields = F.split(F.regexp_replace(text, pattern, "$1|$2|$3|$4|$5|$6|$7"), "\\|")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # RFC 3339 as the collector reads it: date, T, time, optional 1-9 digit fraction, Z or +hh:mm.
 RFC3339 = ("^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
-           "(?:\\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})$")
+           "(?:\\.([0-9]{1,9}))?(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\\z")
 
 # Level names (lower case) and the severity each maps to; anything else is INFO.
 SEVERITY_OF_LEVEL = {
@@ -30,10 +30,13 @@ def rfc3339_instant(text: Column) -> Column:
     """UTC ``TIMESTAMP`` for RFC 3339 text (fraction truncated to microseconds), else NULL."""
     normalised = F.concat(
         F.regexp_extract(text, RFC3339, 1), F.lit(" "), F.regexp_extract(text, RFC3339, 2),
-        F.lit("."), F.rpad(F.regexp_extract(text, RFC3339, 3).substr(1, 6), 6, "0"),
-        F.regexp_replace(F.regexp_extract(text, RFC3339, 4), "^Z$", "+00:00"))
+        F.lit("."), F.rpad(F.regexp_extract(text, RFC3339, 3).substr(1, 6), 6, "0"), F.lit("Z"))
     parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(text.rlike(RFC3339), parsed)
+    # Spark's own parser stops at offsets of 18 hours, so the offset is subtracted here.
+    zone = F.regexp_extract(text, RFC3339, 4)
+    minutes = F.coalesce(zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int"), F.lit(0))
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes).cast("long")
+    return F.when(text.rlike(RFC3339), F.timestamp_micros(F.unix_micros(parsed) - ahead * 60_000_000))
 
 
 def severity(level: Column) -> Column:
@@ -67,7 +70,7 @@ def trace_id(line: Column) -> Column:
 
 def whole_match(value: Column, pattern: str) -> Column:
     """Label regex matching against the whole value, as log selectors do."""
-    return value.rlike(f"^(?:{pattern})$")
+    return value.rlike(f"^(?:{pattern})\\z")
 
 
 def time_bucket(ts: Column, seconds: int = 3600) -> Column:

@@ -24,8 +24,8 @@ _ASCII_BLANKS = "[ \\t\\n\\x0B\\f\\r]"
 # Digits with optional single underscores between them, as Python's float grammar allows.
 _DIGITS = "[0-9](?:_?[0-9])*"
 _DECIMAL_RE = (f"^[+-]?(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})"
-               f"(?:[eE][+-]?{_DIGITS})?$")
-_SPECIAL_RE = "(?i)^[+-]?(?:inf|infinity|nan)$"
+               f"(?:[eE][+-]?{_DIGITS})?\\z")
+_SPECIAL_RE = "(?i)^[+-]?(?:inf|infinity|nan)\\z"
 
 
 @lru_cache(maxsize=1)
@@ -55,7 +55,7 @@ def with_python_float(df: DataFrame, text_col: str, out: str) -> DataFrame:
     blanks, digits, values = unicode_number_maps()
     core = f"__{out}_core"
     ascii_text = F.translate(F.col(text_col), blanks + digits, " " * len(blanks) + values)
-    df = df.withColumn(core, F.regexp_replace(ascii_text, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+$", ""))
+    df = df.withColumn(core, F.regexp_replace(ascii_text, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+\\z", ""))
     text = F.col(core)
     lowered = F.lower(text)
     special = (F.when(lowered.endswith("nan"), F.lit(float("nan")))
@@ -72,6 +72,6 @@ def decimal_text_to_double(text: Column) -> Column:
     This is the SQL-style cast used by the staging model: no ``inf``, ``nan``,
     underscores, hex or booleans.
     """
-    core = F.regexp_replace(text, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+$", "")
-    pattern = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+    core = F.regexp_replace(text, f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+\\z", "")
+    pattern = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
     return F.when(core.rlike(pattern), core.cast("double"))

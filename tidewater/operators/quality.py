@@ -67,8 +67,9 @@ def column_tests(model: str, df: DataFrame, unique: list[str] = (), not_null: li
     rows = []
     if not_null:
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-        for c in not_null:
-            rows.append(_test_row(model, c, "not_null", counts.select(F.col(c).alias("failures"))))
+        each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("failures")) for c in not_null]))
+        rows.append(counts.select(each.alias("test")).select(
+            F.lit(model).alias("model"), "test.column", F.lit("not_null").alias("check"), "test.failures"))
     for c in unique:
         failing = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(_test_row(model, c, "unique", failing))

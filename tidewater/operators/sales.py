@@ -23,7 +23,7 @@ def like_regex(pattern: str) -> str:
             literal.append(ch)
     if literal:
         out.append("\\Q" + "".join(literal).replace("\\E", "\\E\\\\E\\Q") + "\\E")
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + "\\z"
 
 
 def like(col: Column, pattern: str) -> Column:
@@ -40,14 +40,13 @@ def monthly_sales_by_category(orders: DataFrame, category_pattern: str = "%",
                               year_pattern: str = "%") -> DataFrame:
     """Monthly sales per category for orders whose category and four-digit year match.
 
-    Sales are two-decimal amounts, so they are summed as decimals and the total
-    converted once; the result does not depend on the order of addition.
+    Sales are summed as they are, however many decimals they have.
     """
     ts = F.col("order_datetime")
     year_text = F.lpad(F.year(ts).cast("string"), 4, "0")
     kept = orders.where(like(F.col("category"), category_pattern) & like(year_text, year_pattern))
     return kept.groupBy(F.trunc(F.to_date(ts), "month").alias("month"), "category") \
-        .agg(F.sum(F.col("sales").cast("decimal(20,2)")).cast("double").alias("sales_usd")) \
+        .agg(F.sum("sales").alias("sales_usd")) \
         .select("month", "sales_usd", "category") \
         .orderBy(F.col("sales_usd").desc_nulls_last(), "month", "category")
 

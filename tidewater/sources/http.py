@@ -8,7 +8,7 @@ are unwrapped by ``operators.envelopes``.  Because Spark may run a task again,
 callers that use the bodies more than once should write them out first.
 
 The transport is injectable: a callable ``(request: dict, timeout: float) ->
-(status_code, body)`` that raises ``OSError`` on connection failures.  The
+(status_code, body)`` that raises ``OSError`` on connection failures; a malformed URL is reported the same way.  The
 default uses the standard library's ``urllib``.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def fetch(requests: DataFrame, transport: Transport | None = None, retries: int
                         error = None
                         if status not in retry_statuses:
                             break
-                    except OSError as exc:
+                    except (OSError, ValueError, HTTPException) as exc:
                         status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                     if tries > retries:
                         break

@@ -30,15 +30,15 @@ def parquet_source(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+#: Session setting: partitions to deal rows over before text is parsed.
+PARSE_PARTITIONS = "spark.tidewater.parsePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every task slot when the input has fewer splits than slots.
+    """Deal rows over the number of partitions that the session sets, if it sets one.
 
-    Parsing JSON and timestamp text costs CPU per row; a small input stored as a
-    single Parquet row group would otherwise be parsed by one task.  Large
-    inputs already have more splits than slots, and are returned untouched, so
-    no shuffle is added at scale.
+    Parsing costs CPU per row, so a table stored as a single split gains from
+    this.  Without the setting rows stay where they are read.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -6,9 +6,9 @@ first unprocessed file and never reprocesses a committed micro-batch.
 
 * Stateless jobs (record ETL) append to a Parquet file sink, which is
   exactly-once with its checkpoint.
-* Log ingest drops re-shipped copies with ``dropDuplicatesWithinWatermark``
-  on the collection time: state is bounded by the de-duplication horizon.
-* Running aggregates (live log counts, the daily summary) write the partial
+* Log ingest appends every shipped line; reads keep one copy of each file
+  position, so neither late lines nor late copies can be lost or doubled.
+* The running daily summary writes the partial
   aggregate of each micro-batch to a folder named by its batch id inside
   ``foreachBatch``.  A replayed batch overwrites its own folder, so the
   partials are exactly-once; the current figures merge all partials.  Late
@@ -75,50 +75,39 @@ def _start(writer, available_now: bool, interval: str | None) -> StreamingQuery:
 
 # ---- logs -------------------------------------------------------------------------------
 
-def app_log_stream(lines: DataFrame, dedup_horizon: str = "7 days") -> DataFrame:
-    """Application lines parsed as the batch ingest does, one per file position.
-
-    Copies of a position shipped within ``dedup_horizon`` of the first copy
-    are dropped; the horizon bounds the de-duplication state.
-    """
-    app = lines.where(F.col("job") == logs.APP_JOB) \
-        .select("stream", "byte_offset", "collected_at", "line") \
-        .withWatermark("collected_at", dedup_horizon) \
-        .dropDuplicatesWithinWatermark(logs.KEY)
-    return logs.parse_json_line(app, plain_keys=()).select(*logs.APP_COLUMNS)
+def app_log_stream(lines: DataFrame) -> DataFrame:
+    """Every shipped application line, parsed as the batch ingest does."""
+    app = lines.where(F.col("job") == logs.APP_JOB).select("stream", "byte_offset", "collected_at", "line")
+    return logs.parse_json_line(app, plain_keys=()).select(*logs.APP_COLUMNS, "collected_at")
 
 
 def start_app_log_ingest(lines: DataFrame, target: str, checkpoint: str,
-                         available_now: bool = True, interval: str | None = "10 seconds",
-                         dedup_horizon: str = "7 days") -> StreamingQuery:
-    """Land parsed application log lines in ``target`` (Parquet, append)."""
-    writer = app_log_stream(lines, dedup_horizon).writeStream.format("parquet") \
+                         available_now: bool = True, interval: str | None = "10 seconds") -> StreamingQuery:
+    """Append every shipped application line to ``target``, copies included.
+
+    Lines can arrive and be shipped again at any delay, so copies are told apart
+    by ``read_app_logs`` and not by state that has to be given up at some time.
+    """
+    writer = app_log_stream(lines).writeStream.format("parquet") \
         .option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now, interval)
 
 
-def _partial_writer(partials: str, build):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
-    return write
+def read_app_logs(spark: SparkSession, target: str) -> DataFrame:
+    """The application log table: one row for each file position, its first shipment."""
+    schema = T.StructType([*APP_LOG_SCHEMA.fields, T.StructField("collected_at", T.TimestampType())])
+    return logs.first_shipments(_read(spark, schema, target)).select(*logs.APP_COLUMNS)
 
 
-def start_live_log_metrics(app_stream: DataFrame, partials: str, checkpoint: str,
-                           bucket_seconds: int = 3600, available_now: bool = True,
-                           interval: str | None = "10 seconds") -> StreamingQuery:
-    """Keep hourly line counts by level current as parsed log lines stream in."""
-    def build(batch: DataFrame) -> DataFrame:
-        return logs.count_by(batch, "level", bucket_seconds)
-    writer = app_stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(_partial_writer(partials, build))
-    return _start(writer, available_now, interval)
+def live_log_counts(spark: SparkSession, target: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Current line counts per bucket and level of the ingested table, each file position counted once."""
+    return logs.count_by(read_app_logs(spark, target), "level", bucket_seconds)
 
 
-def live_log_counts(spark: SparkSession, partials: str) -> DataFrame:
-    """Current counts per bucket and level, merged from every micro-batch's partial counts."""
-    schema = "bucket_start timestamp, level string, lines bigint, batch_id bigint"
-    return _read(spark, schema, partials) \
-        .groupBy("bucket_start", "level").agg(F.sum("lines").cast("long").alias("lines"))
+def _partial_writer(partials: str, build):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+    return write
 
 
 # ---- records ----------------------------------------------------------------------------
