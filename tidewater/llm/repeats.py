@@ -1,7 +1,7 @@
 """Remove passages that already occurred earlier, byte for byte.
 
 Every string of LENGTH bytes (a window) is judged, but few are moved.  Each
-window belongs to its least 32-byte gram, so equal windows always meet under the
+window belongs to its least 44-byte gram, so equal windows always meet under the
 same gram; neighbouring windows of one gram form a run.  Runs equal to an earlier
 run are repeats as a whole.  Only runs that share their gram with a different run
 are taken apart into windows, which happens at the edges of repeated passages.
@@ -21,10 +21,12 @@ from tidewater.llm.ragged import BYTE_KEYS, CHUNK_BYTES, mix, ragged, text_chunk
 from tidewater.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 32
+GRAM = 44
 #: Grams that start within one window.
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = np.uint64(28)
+#: A run travels as one number: its start, whether it is settled, and how many windows it has.
+SETTLED, COUNT_BITS = 128, 8
 
 
 def joined(hashes: np.ndarray, step: int) -> np.ndarray:
@@ -36,7 +38,7 @@ def joined(hashes: np.ndarray, step: int) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     hashes = BYTE_KEYS[data]
-    for step in (1, 2, 4, 8, 16):
+    for step in (1, 2, 4, 8, 16, GRAM - 32):
         hashes = joined(hashes, step)
     return hashes
 
@@ -84,12 +86,16 @@ def earliest(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndar
     return result
 
 
+def packed(at: np.ndarray, counts: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    return at << COUNT_BITS | settled.astype(np.int64) * SETTLED | counts
+
+
 def table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows: ``gram``, ``run`` (hash), ``id``, ``at``, ``n`` windows, ``sure`` if an earlier equal was seen here."""
+    """Runs of windows: ``gram``, ``run`` (hash), ``id`` and packed ``place``; settled if an earlier equal was seen here."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
         for first, _, data, offsets in text_chunks(batch.column("text")):
@@ -109,11 +115,11 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # A settled run needs no partner any more; it gets a hash of its own to be dealt out by.
                 own = mix(who.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
                 yield table(gram=np.where(sure, own, grams[least[heads]]), run=np.where(sure, own, run),
-                            id=who, at=at, n=counts, sure=sure)
+                            id=who, place=packed(at, counts, sure))
 
 
 def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single windows of the runs listed in ``open``: ``window`` (hash), ``id``, ``at``, ``sure``."""
+    """The single windows of the runs listed in ``open``: ``window`` (hash), ``id`` and packed ``place``."""
     for batch in batches:
         ids, lists = batch.column("id").to_numpy(), batch.column("open")
         for first, end, data, offsets in text_chunks(batch.column("text")):
@@ -130,7 +136,7 @@ def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     hashes, who = window_hashes(gram_hashes(part))[starts], ids[first + owner]
                     sure = ~earliest(hashes, who, places)
                     own = mix(who.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places.astype(np.uint64))
-                    yield table(window=np.where(sure, own, hashes), id=who, at=places, sure=sure)
+                    yield table(window=np.where(sure, own, hashes), id=who, place=packed(places, np.ones(len(places), np.int64), sure))
 
 
 def remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +177,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     content = plain.groupBy("id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
     if not content.where("a != b").isEmpty():
         raise ValueError(f"{key} must name one text")
-    place = F.struct("id", "at")
-    found = plain.mapInArrow(runs, "gram long, run long, id long, at long, n long, sure boolean")
+    order, settled = F.struct("id", "place"), F.col("place").bitwiseAND(SETTLED) > 0
+    where = [F.shiftright("place", COUNT_BITS).alias("at"), F.col("place").bitwiseAND(SETTLED - 1).alias("n")]
+    found = plain.mapInArrow(runs, "gram long, run long, id long, place long")
     equal, akin = Window.partitionBy("gram", "run"), Window.partitionBy("gram")
-    found = found.withColumn("repeat", F.col("sure") | (place > F.min(place).over(equal))) \
+    found = found.withColumn("repeat", settled | (order > F.min(order).over(equal))) \
         .withColumn("open", ~F.col("repeat") & (F.min("run").over(akin) != F.max("run").over(akin))) \
-        .where("repeat OR open").select("id", "at", "n", "repeat")
+        .where("repeat OR open").select("id", *where, "repeat")
     found = stored(found, "runs")
     open_runs = found.where("NOT repeat").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("open"))
-    single = plain.join(open_runs, "id").mapInArrow(windows, "window long, id long, at long, sure boolean")
-    single = single.withColumn("repeat", F.col("sure") | (place > F.min(place).over(Window.partitionBy("window")))) \
-        .where("repeat").select("id", "at", F.lit(1).cast("long").alias("n"))
+    single = plain.join(open_runs, "id").mapInArrow(windows, "window long, id long, place long")
+    single = single.withColumn("repeat", settled | (order > F.min(order).over(Window.partitionBy("window")))) \
+        .where("repeat").select("id", *where)
     repeats = found.where("repeat").select("id", "at", "n").union(single) \
         .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("repeats"))
     return plain.join(repeats, "id", "left") \
