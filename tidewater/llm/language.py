@@ -229,11 +229,11 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
-    """Drop texts whose language can't be told: no letters, or no language with half of the letters."""
+    """Drop texts whose language can't be told, which are those without letters; mixed texts stay."""
     model = fit(training_fold(docs, F.col(key), text, lang), text, lang)
     plain = docs.toDF(*[f"_c{i}" for i in range(len(docs.columns))])
     found = identify(plain, model, f"_c{docs.columns.index(text)}")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*plain.columns).toDF(*docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*plain.columns).toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
