@@ -112,6 +112,13 @@ def unpack(blocks: list[tuple[bytes, np.ndarray, int]], lengths: np.ndarray, tab
     return out[np.arange(STRETCH) < sizes[:, None]]
 
 
+def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
+    """The narrowest of two number types that holds every id of the vocabulary."""
+    from tokenizers import Tokenizer
+    most = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
+    return np.dtype("<u2" if most < 1 << 16 else "<u4")
+
+
 def library_encoder(tokenizer_json: str, classes: np.ndarray) -> Encoder:
     """An encoder that has the tokenizers library encode every distinct piece."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -134,13 +141,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
 
     ``folder/code`` holds the code length of each id and ``folder/blocks`` the
     blocks, whose files follow one another in ascending order of ``key`` (NULL
-    first).  ``folder/ids`` keeps the plain ids that were counted.  A NULL or
-    empty text has the end id only.
+    first).  ``folder/ids`` keeps the plain ids that were counted, in two bytes each
+    if the vocabulary allows.  A NULL or empty text has the end id only.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    classes = character_classes()
+    classes, number = character_classes(), id_type(tokenizer_json, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json, classes)
@@ -148,8 +155,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 ids, counts = encoder.encode(data, offsets)
                 ends = np.cumsum(counts)
-                ids = np.insert(ids, ends, end_id).astype("<u4")
-                ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
+                ids = np.insert(ids, ends, end_id).astype(number)
+                ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * number.itemsize
                 raw = ids.tobytes()
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(first, end - first),
@@ -163,7 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
         total = np.zeros(0, np.int64)
         for batch in batches:
             for _, _, data, _ in text_chunks(batch.column("ids")):
-                found = np.bincount(data.view("<u4"))
+                found = np.bincount(data.view(number))
                 size = max(len(total), len(found))
                 total = np.pad(total, (0, size - len(total))) + np.pad(found, (0, size - len(found)))
         seen = np.flatnonzero(total)
@@ -180,13 +187,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, end, data, offsets in text_chunks(batch.column("ids"), 4 * BLOCK_TOKENS):
-                bits, marks = code.pack(data.view("<u4").astype(np.int64))
+            for first, end, data, offsets in text_chunks(batch.column("ids"), number.itemsize * BLOCK_TOKENS):
+                bits, marks = code.pack(data.view(number).astype(np.int64))
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()),
                     "doc_ids": pa.array([batch.column("doc_id").slice(first, end - first).to_pylist()], pa.list_(pa.int64())),
-                    "counts": pa.array([np.diff(offsets) // 4], pa.list_(pa.int64())),
-                    "n_tokens": pa.array([len(data) // 4], pa.int64()),
+                    "counts": pa.array([np.diff(offsets) // number.itemsize], pa.list_(pa.int64())),
+                    "n_tokens": pa.array([len(data) // number.itemsize], pa.int64()),
                     "marks": pa.array([marks], pa.list_(pa.int64())), "bits": pa.array([bits], pa.binary())})
                 block += 1
 
