@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import Encoder, vocabulary_path
 from tidewater.llm.native import running_total
 from tidewater.llm.pretokens import character_classes
-from tidewater.llm.ragged import ragged, text_chunks
+from tidewater.llm.ragged import text_chunks
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -202,9 +202,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of token files: ``shard``, ``place`` in it, ``doc_id``, ``n_tokens`` and ``ids``
+    """The documents of token files: ``shard``, ``block``, ``before``, ``doc_id``, ``n_tokens`` and ``ids``.
 
-    (unsigned 32-bit little-endian numbers), as written.
+    ``before`` counts the ids of earlier documents in the block; ``ids`` are
+    unsigned 32-bit little-endian numbers.
     """
     code = spark.read.parquet(f"{folder}/code").toPandas()
     lengths = np.zeros(int(code["id"].max()) + 1, np.int64)
@@ -221,14 +222,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 counts = np.array([c for x in rows["counts"] for c in x], np.int64)
                 ends = np.concatenate([[0], np.cumsum(counts)]) * 4
                 sizes = np.array([len(x) for x in rows["doc_ids"]], np.int64)
+                begins = np.cumsum(rows["n_tokens"]) - rows["n_tokens"]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(np.repeat(rows["shard"], sizes), pa.int32()),
-                    "place": np.repeat(np.array(rows["block"], np.int64) << 32, sizes) + ragged(np.zeros(len(sizes)), sizes),
+                    "block": pa.array(np.repeat(rows["block"], sizes), pa.int32()),
+                    "before": np.cumsum(counts) - counts - np.repeat(begins, sizes),
                     "doc_id": pa.array([d for x in rows["doc_ids"] for d in x], pa.int64()),
                     "n_tokens": counts,
                     "ids": pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
     return spark.read.parquet(f"{folder}/blocks").mapInArrow(
-        decode, "shard int, place long, doc_id long, n_tokens long, ids binary")
+        decode, "shard int, block int, before long, doc_id long, n_tokens long, ids binary")
+
+
+def block_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ``shard`` and ``block`` of token files, the ids of all blocks before it: ``start``."""
+    blocks = spark.read.parquet(f"{folder}/blocks").select("shard", "block", "n_tokens")
+    return running_total(blocks, "n_tokens", ["block"], "shard", name="start").drop("n_tokens")
 
 
 def token_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -236,5 +245,5 @@ def token_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "token_files")
     write_token_files(read_table(spark, sf_dir, "documents"), folder, vocabulary_path())
     rows = read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return running_total(rows, "n_tokens", ["place"], "shard", name="start") \
-        .select("doc_id", "start", "n_tokens", "ids_crc32")
+    return rows.join(block_starts(spark, folder), ["shard", "block"]) \
+        .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
