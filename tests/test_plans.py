@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from tidewater.plans import log_jobs, record_jobs, source_jobs
 
 
@@ -22,6 +26,15 @@ def test_log_jobs_push_the_job_filter_into_the_scan(spark, small):
            "job:string,line:string>" in plan
 
 
+@pytest.mark.parametrize("job", [
+    log_jobs.log_rate_by_level, log_jobs.log_rate_by_component, log_jobs.error_count_series,
+    log_jobs.top_loggers, log_jobs.log_selector, log_jobs.cli_error_logs,
+    log_jobs.distinct_trace_estimate, record_jobs.daily_valid_summary])
+def test_filters_do_not_parse_json_again(spark, small, job):
+    optimized = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"parse_?json\(", optimized, re.IGNORECASE)) == 1
+
+
 def test_counts_are_partially_aggregated(spark, small):
     for df in (log_jobs.log_rate_by_level(spark, small),
                record_jobs.record_upsert_merge(spark, small),

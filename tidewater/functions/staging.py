@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def apply_steps(df: DataFrame, steps: Iterable[dict[str, Column]]) -> DataFrame:
@@ -22,6 +23,17 @@ def apply_steps(df: DataFrame, steps: Iterable[dict[str, Column]]) -> DataFrame:
     return df
 
 
+def computed_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with ``columns`` computed before any later filter looks at them.
+
+    Spark moves a filter below the projection that computes its column and copies
+    the computation into it.  Passing the columns through a one-row ``inline``
+    stops that, so a filter on a parsed field doesn't parse again.
+    """
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+
+
 class Scratch:
     """Names temporary columns under one prefix and drops them afterwards."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import jsonfields as J
 from tidewater.functions import logfields as L
-from tidewater.functions.staging import Scratch
+from tidewater.functions.staging import Scratch, computed_once
 
 APP_JOB, CONTAINER_JOB, SYSTEM_JOB = "wfapp", "containers", "varlogs"
 REQUEST_LOGGER = "wfkit.api.requests"
@@ -105,7 +105,8 @@ def app_logs(log_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     lines = first_shipments(log_lines.where(F.col("job") == APP_JOB)
                             .select("stream", "byte_offset", "collected_at", "line"))
     parsed = parse_json_line(lines, plain_keys=("component",))
-    return parsed.select(*APP_COLUMNS, *keep)
+    raw = [*KEY, "collected_at", "line"]
+    return computed_once(parsed.select(*APP_COLUMNS, *keep), [c for c in (*APP_COLUMNS, *keep) if c not in raw])
 
 
 def container_logs(log_lines: DataFrame) -> DataFrame:
@@ -300,7 +301,7 @@ def distinct_traces(log_lines: DataFrame, bucket_seconds: int = 3600,
     # their JSON is parsed.
     traced = lines.withColumn("trace_id", L.trace_id(F.col("line"))) \
         .where(F.col("trace_id").isNotNull())
-    parsed = parse_json_line(traced).select("ts", "trace_id")
+    parsed = computed_once(parse_json_line(traced).select("ts", "trace_id"), ["ts"])
     return parsed.where(F.col("ts").isNotNull()) \
         .groupBy(L.time_bucket(F.col("ts"), bucket_seconds).alias("bucket_start")) \
         .agg(F.approx_count_distinct("trace_id", rsd).alias("distinct_traces"))

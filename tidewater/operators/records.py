@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tidewater.functions import jsonfields as J
 from tidewater.functions.isotime import with_python_isoformat
 from tidewater.functions.pynumber import with_python_float
-from tidewater.functions.staging import Scratch
+from tidewater.functions.staging import Scratch, computed_once
 
 # Value buckets of the record workflow: below 20 low, below 50 medium, below 80 high.
 VALUE_CAP = 100.0
@@ -67,7 +67,7 @@ def with_record_fields(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
         return F.col(c(name))
 
     doc = col("doc")
-    df = df.withColumn(c("doc"), J.parse(F.col(json_col)))
+    df = computed_once(df.withColumn(c("doc"), J.parse(F.col(json_col))), [c("doc")])
     df = df.withColumns({c(f"f_{k}"): J.field(doc, k)
                          for k in ("is_valid", "id", "timestamp", "value", "type")})
     df = df.withColumns({c(f"k_{k}"): J.kind(col(f"f_{k}")) for k in ("timestamp", "value")})
