@@ -1,10 +1,13 @@
 """Remove passages that already occurred earlier, byte for byte.
 
-Every string of LENGTH bytes (a window) is judged, but few are moved.  Each
-window belongs to its least 44-byte gram, so equal windows always meet under the
-same gram; neighbouring windows of one gram form a run.  Runs equal to an earlier
-run are repeats as a whole.  Only runs that share their gram with a different run
-are taken apart into windows, which happens at the edges of repeated passages.
+Every string of LENGTH bytes (a window) is judged, but few suffixes are sorted.
+Each window belongs to its least 44-byte gram, so equal windows always belong to
+the same gram; neighbouring windows of one gram form a run, which is sorted as
+the suffix that starts at the gram.  Tasks sort the suffixes of their texts and
+exchange them as front-coded runs by range; each range is merged.  Equal
+suffixes are then neighbours, and all but the earliest are repeats as a whole.
+Only suffixes that share their gram with a different one are taken apart into
+windows, which happens at the edges of repeated passages.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm import suffixes
 from tidewater.llm.groups import stored
 from tidewater.llm.ragged import BYTE_KEYS, CHUNK_BYTES, mix, ragged, text_chunks
 from tidewater.sources.tables import read_table
@@ -25,8 +29,11 @@ GRAM = 44
 #: Grams that start within one window.
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = np.uint64(28)
-#: A run travels as one number: its start, whether it is settled, and how many windows it has.
-SETTLED, COUNT_BITS = 128, 8
+#: Suffixes that a task sorts at a time, and suffixes that are taken apart at a time.
+RUN_KEYS, OPEN_KEYS = 250_000, 20_000
+#: Sampled suffixes per range, from which the ranges' bounds are chosen.
+SAMPLED = 50
+FOUND = "window long, id long, at long, n long"
 
 
 def joined(hashes: np.ndarray, step: int) -> np.ndarray:
@@ -86,57 +93,156 @@ def earliest(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndar
     return result
 
 
-def packed(at: np.ndarray, counts: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    return at << COUNT_BITS | settled.astype(np.int64) * SETTLED | counts
+def sparse_suffixes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """One suffix for each run of windows of a chunk: its key, its text and where its first window starts there."""
+    for part, starts, owner, places in pieces(data, offsets):
+        order = mix(gram_hashes(part)) >> PLACE_BITS << PLACE_BITS
+        order |= np.arange(len(order), dtype=np.uint64)
+        least = sliding_least(order, STARTS) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))
+        least = least.astype(np.int64)[starts]
+        heads = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
+        counts = np.diff(np.append(heads, len(starts)))
+        before = least[heads] - starts[heads]
+        keys = suffixes.suffix_keys(part, least[heads], before, counts + LENGTH - 1 - before)
+        yield keys, owner[heads], places[heads]
 
 
-def table(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
+def windows_of(keys: np.ndarray) -> np.ndarray:
+    """How many windows each key stands for."""
+    return keys[:, -2].astype(np.int64) + keys[:, -1] - LENGTH + 1
 
 
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows: ``gram``, ``run`` (hash), ``id`` and packed ``place``; settled if an earlier equal was seen here."""
+def found(ids: np.ndarray, at: np.ndarray, n: np.ndarray, window: np.ndarray | None = None) -> pa.RecordBatch:
+    """Repeated windows, or with ``window`` (hashes) such as other ranges may hold too."""
+    hashes = pa.nulls(len(ids), pa.int64()) if window is None else pa.array(window.view(np.int64))
+    return pa.RecordBatch.from_pydict({"window": hashes, "id": pa.array(ids), "at": pa.array(at), "n": pa.array(n)})
+
+
+def sampled_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The middle suffix of every text."""
+    for batch in batches:
+        for _, _, data, offsets in text_chunks(batch.column("text")):
+            for keys, owner, _ in sparse_suffixes(data, offsets):
+                texts, first, count = np.unique(owner, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"key": pa.array([k.tobytes() for k in keys[first + count // 2]], pa.binary())})
+
+
+def sorted_run(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sort suffixes and cut them at ``bounds``; of equal ones only the earliest stays, the others are repeats."""
+    order = np.lexsort((at, ids))
+    order = order[np.argsort(suffixes.as_strings(keys[order]), kind="stable")]
+    keys, ids, at = keys[order], ids[order], at[order]
+    again = suffixes.common_prefixes(keys) == suffixes.WIDTH
+    counts = windows_of(keys[again])
+    rows = [(int(ids[again][0] % (len(bounds) + 1)), 0, 0, counts.tobytes(), ids[again].tobytes(), at[again].tobytes())] if again.any() else []
+    keys, ids, at = keys[~again], ids[~again], at[~again]
+    cuts = [0, *np.searchsorted(suffixes.as_strings(keys), bounds).tolist(), len(keys)]
+    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            size, coded = suffixes.front_coded(keys[a:b])
+            rows.append((part, b - a, size, coded, ids[a:b].tobytes(), at[a:b].tobytes()))
+    names = ["part", "count", "size", "keys", "ids", "places"]
+    yield pa.RecordBatch.from_pydict({name: pa.array(column, pa.binary() if i > 2 else pa.int64())
+                                      for i, (name, column) in enumerate(zip(names, zip(*rows)))})
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Front-coded runs of the suffixes of all texts; a row whose ``count`` is 0 lists repeats found on the way."""
+    waiting, total = [], 0
     for batch in batches:
         ids = batch.column("id").to_numpy()
         for first, _, data, offsets in text_chunks(batch.column("text")):
-            for part, starts, owner, places in pieces(data, offsets):
-                grams = gram_hashes(part)
-                windows = window_hashes(grams)
-                order = mix(grams) >> PLACE_BITS << PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
-                least = sliding_least(order, STARTS) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))
-                least = least.astype(np.int64)[starts]
-                heads = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
-                counts = np.diff(np.append(heads, len(starts)))
-                begin = starts[heads]
-                run = mix(windows[begin] * np.uint64(0xA0761D6478BD642F) + windows[begin + counts - 1]
-                          + counts.astype(np.uint64))
-                who, at = ids[first + owner[heads]], places[heads]
-                sure = ~earliest(run, who, at)
-                # A settled run needs no partner any more; it gets a hash of its own to be dealt out by.
-                own = mix(who.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
-                yield table(gram=np.where(sure, own, grams[least[heads]]), run=np.where(sure, own, run),
-                            id=who, place=packed(at, counts, sure))
-
-
-def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single windows of the runs listed in ``open``: ``window`` (hash), ``id`` and packed ``place``."""
+            for keys, owner, at in sparse_suffixes(data, offsets):
+                waiting.append((keys, ids[first + owner], at))
+                total += len(keys)
+                if total >= RUN_KEYS:
+                    yield from sorted_run(*map(np.concatenate, zip(*waiting)), bounds)
+                    waiting, total = [], 0
+    if total:
+        yield from sorted_run(*map(np.concatenate, zip(*waiting)), bounds)
+
+
+def taken_apart(entries: list[tuple[bytes, int, int, bool]]) -> Iterator[pa.RecordBatch]:
+    """Compare the single windows of suffixes; those that others may share elsewhere keep their hash."""
+    keys = np.frombuffer(b"".join(e[0] for e in entries), np.uint8).reshape(-1, suffixes.WIDTH)
+    ids, at = (np.array([e[i] for e in entries], np.int64) for i in (1, 2))
+    shared = np.array([e[3] for e in entries])
+    text = np.concatenate([keys[:, suffixes.RIGHT:-2], keys[:, :suffixes.RIGHT]], 1)
+    counts = windows_of(keys)
+    begin = np.arange(len(keys)) * text.shape[1] + suffixes.LEFT - keys[:, -2]
+    row, step = np.repeat(np.arange(len(keys)), counts), ragged(np.zeros(len(keys), np.int64), counts)
+    hashes = window_hashes(gram_hashes(text.reshape(-1)))[begin[row] + step]
+    places = at[row] + step
+    first = earliest(hashes, ids[row], places)
+    heads = ~first & np.concatenate([[True], first[:-1] | (row[1:] != row[:-1])])
+    lengths = np.add.reduceat(~first, np.flatnonzero(heads)) if heads.any() else np.zeros(0, np.int64)
+    yield found(ids[row][heads], places[heads], lengths.astype(np.int64))
+    open_ = first & shared[row]
+    yield found(ids[row][open_], places[open_], np.ones(open_.sum(), np.int64), hashes[open_])
+
+
+def repeats_in_range(runs: list[Iterator[suffixes.Entry]], cut: set[bytes]) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of a range and find repeats; ``cut`` holds the grams that lie in several ranges."""
+    again, group, entries = [], [], []
+    whole = True
+
+    def close() -> None:
+        """Keep the suffixes of a gram if they differ or may have partners elsewhere."""
+        elsewhere = not whole or bool(group) and group[0][0][:GRAM] in cut
+        if len(group) > 1 or elsewhere:
+            entries.extend((*entry, elsewhere) for entry in group)
+        group.clear()
+
+    for key, shared, owner, place in suffixes.merged(runs):
+        if shared == suffixes.WIDTH and group:
+            _, *before = group[-1]
+            later = max(before, [owner, place])
+            group[-1] = (key, *min(before, [owner, place]))
+            again.append((*later, key[-2] + key[-1] - LENGTH + 1))
+            continue
+        if shared < GRAM:
+            close()
+            whole = True
+        elif len(group) >= OPEN_KEYS:
+            # A very common gram: its parts meet again by window.
+            whole = False
+            close()
+        group.append((key, owner, place))
+        if len(entries) >= OPEN_KEYS:
+            yield from taken_apart(entries)
+            entries.clear()
+        if len(again) >= OPEN_KEYS:
+            yield found(*np.array(again, np.int64).T)
+            again.clear()
+    close()
+    if entries:
+        yield from taken_apart(entries)
+    if again:
+        yield found(*np.array(again, np.int64).T)
+
+
+def merged_ranges(batches: Iterator[pa.RecordBatch], cut: set[bytes]) -> Iterator[pa.RecordBatch]:
+    """Repeats in every range of a partition, whose rows are sorted by range."""
+    part, runs = None, []
     for batch in batches:
-        ids, lists = batch.column("id").to_numpy(), batch.column("open")
-        for first, end, data, offsets in text_chunks(batch.column("text")):
-            part_lists = lists.slice(first, end - first)
-            entries = part_lists.flatten()
-            at, n = entries.field("at").to_numpy(), entries.field("n").to_numpy()
-            text = np.repeat(np.arange(end - first), part_lists.value_lengths().to_numpy())
-            wanted = np.zeros(len(data), bool)
-            wanted[ragged(offsets[text] + at, n)] = True
-            for part, starts, owner, places in pieces(data, offsets):
-                take = wanted[offsets[owner] + places]
-                starts, owner, places = starts[take], owner[take], places[take]
-                if len(starts):
-                    hashes, who = window_hashes(gram_hashes(part))[starts], ids[first + owner]
-                    sure = ~earliest(hashes, who, places)
-                    own = mix(who.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places.astype(np.uint64))
-                    yield table(window=np.where(sure, own, hashes), id=who, place=packed(places, np.ones(len(places), np.int64), sure))
+        for row in batch.to_pylist():
+            if not row["count"]:
+                yield found(*(np.frombuffer(row[name], np.int64) for name in ("ids", "places", "keys")))
+                continue
+            if row["part"] != part:
+                yield from repeats_in_range(runs, cut)
+                part, runs = row["part"], []
+            runs.append(suffixes.run_entries(row["count"], row["size"], row["keys"], row["ids"], row["places"]))
+    yield from repeats_in_range(runs, cut)
+
+
+def range_bounds(plain: DataFrame, ranges: int) -> np.ndarray:
+    """Keys that cut the suffixes into about equal ranges, from a sample of at most 2 * SAMPLED texts per range."""
+    wanted, texts = SAMPLED * ranges, plain.count()
+    sample = plain.sample(min(1.0, wanted / max(1, texts)), seed=1).mapInArrow(sampled_suffixes, "key binary")
+    keys = sorted(bytes(row.key) for row in sample.limit(2 * wanted).collect())
+    picked = sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
+    return np.array(picked, f"S{suffixes.WIDTH}")
 
 
 def remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,19 +283,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     content = plain.groupBy("id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
     if not content.where("a != b").isEmpty():
         raise ValueError(f"{key} must name one text")
-    order, settled = F.struct("id", "place"), F.col("place").bitwiseAND(SETTLED) > 0
-    where = [F.shiftright("place", COUNT_BITS).alias("at"), F.col("place").bitwiseAND(SETTLED - 1).alias("n")]
-    found = plain.mapInArrow(runs, "gram long, run long, id long, place long")
-    equal, akin = Window.partitionBy("gram", "run"), Window.partitionBy("gram")
-    found = found.withColumn("repeat", settled | (order > F.min(order).over(equal))) \
-        .withColumn("open", ~F.col("repeat") & (F.min("run").over(akin) != F.max("run").over(akin))) \
-        .where("repeat OR open").select("id", *where, "repeat")
-    found = stored(found, "runs")
-    open_runs = found.where("NOT repeat").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("open"))
-    single = plain.join(open_runs, "id").mapInArrow(windows, "window long, id long, place long")
-    single = single.withColumn("repeat", settled | (order > F.min(order).over(Window.partitionBy("window")))) \
-        .where("repeat").select("id", *where)
-    repeats = found.where("repeat").select("id", "at", "n").union(single) \
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(plain, ranges)
+    cut = {bound[:GRAM] for bound in bounds.tolist()}
+    runs = plain.mapInArrow(lambda batches: sorted_runs(batches, bounds),
+                            "part long, count long, size long, keys binary, ids binary, places binary")
+    merged = runs.repartitionById(ranges, F.col("part").cast("int")).sortWithinPartitions("part") \
+        .mapInArrow(lambda batches: merged_ranges(batches, cut), FOUND)
+    merged = stored(merged, "repeats")
+    place = F.struct("id", "at")
+    shared = merged.where("window IS NOT NULL") \
+        .withColumn("repeat", place > F.min(place).over(Window.partitionBy("window"))).where("repeat")
+    repeats = merged.where("window IS NULL").union(shared.drop("repeat")) \
         .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("repeats"))
     return plain.join(repeats, "id", "left") \
         .mapInArrow(remainders, "id long, n_bytes long, n_removed long, n_spans long, kept binary") \
