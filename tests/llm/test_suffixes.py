@@ -9,8 +9,8 @@ from tidewater.llm import suffixes
 def keys(rng: random.Random, count: int) -> np.ndarray:
     """Suffixes of made-up bytes with many common prefixes, zeros included."""
     data = np.array([rng.choice([0, 0, 0, 1, 255]) for _ in range(2000)], np.uint8)
-    starts = np.array([rng.randrange(60, 1800) for _ in range(count)])
-    before, after = (np.array([rng.randint(a, b) for _ in range(count)]) for a, b in ((0, 56), (44, 100)))
+    starts = np.array([rng.randrange(80, 1800) for _ in range(count)])
+    before, after = (np.array([rng.randint(a, b) for _ in range(count)]) for a, b in ((0, 72), (28, 100)))
     found = suffixes.suffix_keys(data, starts, before, after)
     return found[np.argsort(suffixes.as_strings(found), kind="stable")]
 
@@ -26,7 +26,7 @@ def test_merge_sorts_and_tells_common_prefixes():
     rng = random.Random(3)
     for sizes in ([], [5], [40, 1, 300], [70] * 9):
         runs = [keys(rng, size) for size in sizes]
-        coded = [suffixes.run_entries(len(r), *suffixes.front_coded(r), *[np.arange(len(r)).tobytes()] * 2) for r in runs]
+        coded = [suffixes.run_entries(len(r), *suffixes.front_coded(r), *[suffixes.packed(np.arange(len(r)))] * 2) for r in runs]
         result = list(suffixes.merged(coded))
         expected = sorted(row.tobytes() for run in runs for row in run)
         assert [entry[0] for entry in result] == expected

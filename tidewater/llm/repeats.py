@@ -1,7 +1,7 @@
 """Remove passages that already occurred earlier, byte for byte.
 
 Every string of LENGTH bytes (a window) is judged, but few suffixes are sorted.
-Each window belongs to its least 44-byte gram, so equal windows always belong to
+Each window belongs to its least 28-byte gram, so equal windows always belong to
 the same gram; neighbouring windows of one gram form a run, which is sorted as
 the suffix that starts at the gram.  Tasks sort the suffixes of their texts and
 exchange them as front-coded runs by range; each range is merged.  Equal
@@ -25,12 +25,12 @@ from tidewater.llm.ragged import BYTE_KEYS, CHUNK_BYTES, mix, ragged, text_chunk
 from tidewater.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 44
+GRAM = 28
 #: Grams that start within one window.
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = np.uint64(28)
 #: Suffixes that a task sorts at a time, and suffixes that are taken apart at a time.
-RUN_KEYS, OPEN_KEYS = 250_000, 20_000
+RUN_KEYS, OPEN_KEYS = 200_000, 10_000
 #: Sampled suffixes per range, from which the ranges' bounds are chosen.
 SAMPLED = 50
 FOUND = "window long, id long, at long, n long"
@@ -45,7 +45,7 @@ def joined(hashes: np.ndarray, step: int) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     hashes = BYTE_KEYS[data]
-    for step in (1, 2, 4, 8, 16, GRAM - 32):
+    for step in (1, 2, 4, 8, GRAM - 16):
         hashes = joined(hashes, step)
     return hashes
 
@@ -133,21 +133,23 @@ def sorted_run(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, bounds: np.nda
     order = order[np.argsort(suffixes.as_strings(keys[order]), kind="stable")]
     keys, ids, at = keys[order], ids[order], at[order]
     again = suffixes.common_prefixes(keys) == suffixes.WIDTH
-    counts = windows_of(keys[again])
-    rows = [(int(ids[again][0] % (len(bounds) + 1)), 0, 0, counts.tobytes(), ids[again].tobytes(), at[again].tobytes())] if again.any() else []
+    rows = []
+    if again.any():
+        repeats = [suffixes.packed(x) for x in (windows_of(keys[again]), ids[again], at[again])]
+        rows.append((int(ids[again][0] % (len(bounds) + 1)), 0, again.sum(), *repeats))
     keys, ids, at = keys[~again], ids[~again], at[~again]
     cuts = [0, *np.searchsorted(suffixes.as_strings(keys), bounds).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
             size, coded = suffixes.front_coded(keys[a:b])
-            rows.append((part, b - a, size, coded, ids[a:b].tobytes(), at[a:b].tobytes()))
+            rows.append((part, b - a, size, coded, suffixes.packed(ids[a:b]), suffixes.packed(at[a:b])))
     names = ["part", "count", "size", "keys", "ids", "places"]
     yield pa.RecordBatch.from_pydict({name: pa.array(column, pa.binary() if i > 2 else pa.int64())
                                       for i, (name, column) in enumerate(zip(names, zip(*rows)))})
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Front-coded runs of the suffixes of all texts; a row whose ``count`` is 0 lists repeats found on the way."""
+    """Front-coded runs of the suffixes of all texts; a row whose ``count`` is 0 lists ``size`` repeats found on the way."""
     waiting, total = [], 0
     for batch in batches:
         ids = batch.column("id").to_numpy()
@@ -227,7 +229,7 @@ def merged_ranges(batches: Iterator[pa.RecordBatch], cut: set[bytes]) -> Iterato
     for batch in batches:
         for row in batch.to_pylist():
             if not row["count"]:
-                yield found(*(np.frombuffer(row[name], np.int64) for name in ("ids", "places", "keys")))
+                yield found(*(suffixes.unpacked(row["size"], row[name]) for name in ("ids", "places", "keys")))
                 continue
             if row["part"] != part:
                 yield from repeats_in_range(runs, cut)

@@ -12,14 +12,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-LEFT, RIGHT = 56, 100
+LEFT, RIGHT = 72, 100
 WIDTH = LEFT + RIGHT + 2
-CODEC = "zstd"
 
 #: A key, how many bytes it shares with the key before, and the text and place it stands for.
 Entry = tuple[bytes, int, int, int]
 
 
+def codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=3)
+
+
 def inside(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Which bytes of each key belong to its text."""
     column = np.arange(WIDTH)
@@ -55,12 +58,12 @@ def front_coded(keys: np.ndarray) -> tuple[int, bytes]:
     shared[:1] = 0
     tails = keys[inside(keys[:, -2], keys[:, -1]) & (np.arange(WIDTH) >= shared[:, None])]
     plain = np.concatenate([shared, keys[:, -2], keys[:, -1], tails])
-    return len(plain), pa.compress(plain, CODEC, asbytes=True)
+    return len(plain), codec().compress(plain, asbytes=True)
 
 
 def decoded(count: int, size: int, coded: bytes) -> tuple[bytes, list[int]]:
     """The keys of a front-coded run, one after the other, and their common prefixes."""
-    plain = np.frombuffer(pa.decompress(coded, size, CODEC, asbytes=True), np.uint8)
+    plain = np.frombuffer(codec().decompress(coded, size, asbytes=True), np.uint8)
     shared, before, after = plain[:3 * count].reshape(3, count)
     keys = np.zeros((count, WIDTH), np.uint8)
     keys[:, -2], keys[:, -1] = before, after
@@ -72,9 +75,19 @@ def decoded(count: int, size: int, coded: bytes) -> tuple[bytes, list[int]]:
     return keys.tobytes(), shared.tolist()
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers: first all their lowest bytes, then all the next ones."""
+    return codec().compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+
+
+def unpacked(count: int, coded: bytes) -> np.ndarray:
+    lowest_first = np.frombuffer(codec().decompress(coded, 8 * count, asbytes=True), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(lowest_first.T).view(np.int64).reshape(-1)
+
+
 def run_entries(count: int, size: int, coded: bytes, ids: bytes, places: bytes) -> Iterator[Entry]:
     keys, shared = decoded(count, size, coded)
-    ids, places = np.frombuffer(ids, np.int64).tolist(), np.frombuffer(places, np.int64).tolist()
+    ids, places = unpacked(count, ids).tolist(), unpacked(count, places).tolist()
     for i in range(count):
         yield keys[i * WIDTH:(i + 1) * WIDTH], shared[i], ids[i], places[i]
 
