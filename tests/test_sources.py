@@ -141,6 +141,10 @@ def test_objects_round_trip(spark, tmp_path):
     assert read == {k: (c, len(c)) for k, c in valid}
     landing = {r.object_key for r in list_objects(spark, root, "landing/json/").collect()}
     assert landing == {"landing/json/a.json", "landing/json/_empty.json"}
+    # A killed write leaves its partial object outside the store.
+    with open(f"{root}.partial/left-over", "wb") as partial:
+        partial.write(b"par")
+    assert list_objects(spark, f"file:{root}").count() == len(valid)
     rerun = write_objects(rows, root).count()
     assert rerun == len(valid)
     files = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs]
@@ -224,6 +228,15 @@ def test_read_source_by_spec(spark, tmp_path):
     rows = read_source(spark, {"config": {"url": "https://example.invalid/v1"}},
                        transport=transport).collect()
     assert [(r.id, r.type) for r in rows] == [(1, "type1"), (2, None)]
+
+    # Made-up records with fields that only the record transform reads.
+    (tmp_path / "in.json").write_bytes(
+        '{"data": [{"id": 7, "value": 250, "note": "ü"}, {"id": 8, "is_valid": false}]}'.encode("latin-1"))
+    landed = read_source(spark, {"type": "file", "config": {"path": str(tmp_path / "in.json"), "format": "json",
+                                                            "encoding": "latin-1"}})
+    assert "ü" in landed.first().raw_json
+    from tidewater.operators.records import transform_records
+    assert [(r.id, r.value) for r in transform_records(landed).collect()] == [(7, 100.0)]
     with pytest.raises(ValueError):
         read_source(spark, {"type": "ftp"})
     with pytest.raises(ValueError):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import quality, warehouse
 from tidewater.plans.record_jobs import DEFAULT_AS_OF, source_records
 from tidewater.session import run_folder
+from tidewater.sinks.tables import materialize_model
 
 log = logging.getLogger("tidewater.warehouse")
 
@@ -52,11 +53,9 @@ def build_warehouse(spark: SparkSession, source: DataFrame, base: str, as_of=DEF
 
 
 def staged_data_model(spark: SparkSession, root: str) -> DataFrame:
-    """The staging model written as the staged_data table and read back."""
-    base = run_folder(spark, "staged_data_model")
-    warehouse.staged_data(source_records(spark, root), DEFAULT_AS_OF) \
-        .write.mode("overwrite").parquet(f"{base}/staged_data")
-    return spark.read.schema(STAGED_SCHEMA).parquet(f"{base}/staged_data")
+    """The staging model stored as the catalog table ``tidewater_models.staged_data`` and read back."""
+    staged = warehouse.staged_data(source_records(spark, root), DEFAULT_AS_OF)
+    return spark.table(materialize_model(staged, "tidewater_models", "staged_data", run_folder(spark, "models")))
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
