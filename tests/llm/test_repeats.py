@@ -58,3 +58,13 @@ def test_few_rows(spark, tmp_path):
     assert [r.n_removed for r in repeats.without_repeats(again).collect()] == [0, 0]
     with pytest.raises(ValueError):
         repeats.without_repeats(documents(spark, [(1, "a", None, None, None), (1, "b", None, None, None)]))
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_repeated_rows_are_one_text(spark, parts):
+    rng = random.Random(5)
+    text, other = sentence(rng, 80), sentence(rng, 80)
+    rows = [(1, text), (1, text), (1, text), (2, other + text), (2, other + text), (3, other)]
+    docs = documents(spark, [(*row, None, None, None) for row in rows]).repartition(parts)
+    got = sorted((r.doc_id, r.kept.decode()) for r in repeats.without_repeats(docs).collect())
+    assert got == [(1, text)] * 3 + [(2, other)] * 2 + [(3, "")]

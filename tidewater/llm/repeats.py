@@ -128,15 +128,20 @@ def sampled_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def sorted_run(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sort suffixes and cut them at ``bounds``; of equal ones only the earliest stays, the others are repeats."""
+    """Sort suffixes and cut them at ``bounds``; of equal ones only the earliest stays, the others are repeats.
+
+    Equal suffixes of one place come from rows that repeat a text and count as one.
+    """
     order = np.lexsort((at, ids))
     order = order[np.argsort(suffixes.as_strings(keys[order]), kind="stable")]
     keys, ids, at = keys[order], ids[order], at[order]
     again = suffixes.common_prefixes(keys) == suffixes.WIDTH
+    moved = np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] != at[:-1])])
+    later = again & moved
     rows = []
-    if again.any():
-        repeats = [suffixes.packed(x) for x in (windows_of(keys[again]), ids[again], at[again])]
-        rows.append((int(ids[again][0] % (len(bounds) + 1)), 0, again.sum(), *repeats))
+    if later.any():
+        repeats = [suffixes.packed(x) for x in (windows_of(keys[later]), ids[later], at[later])]
+        rows.append((int(ids[later][0] % (len(bounds) + 1)), 0, later.sum(), *repeats))
     keys, ids, at = keys[~again], ids[~again], at[~again]
     cuts = [0, *np.searchsorted(suffixes.as_strings(keys), bounds).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -198,6 +203,8 @@ def repeats_in_range(runs: list[Iterator[suffixes.Entry]], cut: set[bytes]) -> I
     for key, shared, owner, place in suffixes.merged(runs):
         if shared == suffixes.WIDTH and group:
             _, *before = group[-1]
+            if before == [owner, place]:
+                continue
             later = max(before, [owner, place])
             group[-1] = (key, *min(before, [owner, place]))
             again.append((*later, key[-2] + key[-1] - LENGTH + 1))
