@@ -54,6 +54,18 @@ def test_checksum_and_context_decide_on_further_kinds(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
 
 
+def test_account_numbers_in_groups(spark):
+    # Published example numbers, and one with a wrong check digit.
+    texts = {"IBAN GB82 WEST 1234 5698 7654 32, thanks": "IBAN [IBAN], thanks",
+             "GB82WEST12345698765432": "[IBAN]",
+             "BE68 5390 0754 7034 EUR 50": "[IBAN] EUR 50",
+             "PAY DE89 3704 0044 0532 0130 00 NOW": "PAY [IBAN] NOW",
+             "NO93 8601 1117 947": "[IBAN]",
+             "GB83 WEST 1234 5698 7654 32": "GB83 WEST 1234 5698 7654 32"}
+    docs = documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
+    assert {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_masking_keeps_everything_else(spark):
     texts = ["é mail ann@b.example.com now", "+1 555 010 9999 x", "none", "", None]
     rows = [(i, t, "en", "web", 1) for i, t in enumerate(texts)]

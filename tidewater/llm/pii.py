@@ -47,7 +47,8 @@ def dialled(match: Column) -> Column:
 
 def mod_97(match: Column) -> Column:
     """The bank account check: country and check digits go last, letters count as 10 to 35."""
-    turned = F.concat(F.substring(match, 5, 64), F.substring(match, 1, 4))
+    number = F.replace(match, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substring(number, 5, 64), F.substring(number, 1, 4))
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(c == "", rest)
                        .when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97)
                        .otherwise((rest * 100 + F.ascii(c) - 55) % 97)) == 1
@@ -73,6 +74,23 @@ class Kind:
 
 
 LOCAL = r"[A-Za-z0-9._%+-]"
+#: Countries by the length of their bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def grouped(length: int, countries: str) -> str:
+    """Account numbers of one length in groups of four; the length tells them from words in capitals that follow."""
+    groups, rest = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
 #: Kinds whose confirmed spans are always kept, in the order of the report.
 BASE_KINDS = [
     Kind("email", rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", always, 0.7,
@@ -83,7 +101,8 @@ BASE_KINDS = [
 ]
 #: Further kinds, kept when checksum and context give a high enough score.
 MORE_KINDS = [
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Za-z0-9])", mod_97, 0.7,
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:[A-Z0-9]{15,34}+|"
+         + "|".join(grouped(*entry) for entry in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])", mod_97, 0.7,
          r"iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", issued, 0.4,
          r"\bssn\b|social security|taxpayer"),
