@@ -14,6 +14,18 @@ def test_notices_are_found_and_plain_text_is_not(spark):
     assert got == {0: [(1, "apache")], 1: [(0, "cc-by-nc")], 2: [(0, "mit")], 3: [(0, "gpl")], 4: [], 5: [], 6: [], 7: []}
 
 
+def test_full_notices_and_notices_in_sentences(spark):
+    full = [(family, notice) for family, notices in licenses.FULL_NOTICES.items() for notice in notices]
+    full += [("proprietary", "Copyright 2021 Example Corp. All rights reserved."),
+             ("mit", "The parser that we wrote for our own reports and now maintain together with two other teams "
+                     "is released under the MIT License, so feel free to build on it in your own projects."),
+             ("apache", "Copyright 2019 The Example Authors. All rights reserved. " + licenses.FULL_NOTICES["apache"][0])]
+    docs = documents(spark, [(i, text, None, None, None) for i, (_, text) in enumerate(full)])
+    for model in (licenses.Model([]), licenses.fit(docs)):
+        found = {r.doc_id: [n.family for n in r.notices] for r in licenses.find_licenses(docs, model).collect()}
+        assert found == {i: [family] for i, (family, _) in enumerate(full)}
+
+
 def test_held_out_alterations():
     import random
     import numpy as np
