@@ -51,6 +51,14 @@ def test_ids_of_any_spread(spark, tmp_path):
 def test_merged_parts_cover_the_whole(spark):
     words = " ".join(str(i) for i in range(3000))
     parts = spark.createDataFrame([(words, words[:4000])], "whole string, part string") \
-        .select(fingerprints.fingerprint(F.col("whole")).alias("w"), fingerprints.fingerprint(F.col("part")).alias("p"))
+        .select(fingerprints.fingerprint(F.col("whole"), 8).alias("w"), fingerprints.fingerprint(F.col("part"), 8).alias("p"))
     row = parts.select(fingerprints.likeness(F.col("w"), F.col("p")).alias("in"), F.size("w").alias("n")).first()
     assert row["in"] > 0.97 and 250 < row.n < 500
+
+
+def test_short_texts_are_found_in_a_long_one(spark):
+    words = [str(i) for i in range(2000)]
+    rows = [(" ".join(words), " ".join(words[i:i + 10])) for i in range(0, 2000, 10)]
+    pairs = spark.createDataFrame(rows, "whole string, part string") \
+        .select(fingerprints.likeness(fingerprints.fingerprint(F.col("whole")), fingerprints.fingerprint(F.col("part"))).alias("in"))
+    assert sum(r["in"] == 1 for r in pairs.collect()) >= 190

@@ -14,8 +14,8 @@ from tidewater.llm.native import let, range_buckets
 from tidewater.sources.tables import read_table
 
 WORDS = 5
-#: One of so many shingle hashes is kept.
-ONE_IN = 8
+#: One of so many shingle hashes is kept; with fewer, short texts often have none that a longer text keeps too.
+ONE_IN = 2
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -90,7 +90,9 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     (descending id) for the rest.
     """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("sketch", fingerprint(F.col("text"))), "doc_id", ["text", "sketch"])
+    # Fingerprints are made after the exchange, because they are large next to the texts.
+    pairs = with_next(docs, "doc_id", ["text"]) \
+        .withColumns({"sketch": fingerprint(F.col("text")), "next_sketch": fingerprint(F.col("next_text"))})
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.left(F.col("text"), size - half), F.left(F.col("next_text"), half))
