@@ -28,6 +28,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def require_one_text(texts: DataFrame, key: str) -> None:
+    """Raise an error if rows of one ``id`` differ in ``text``."""
+    content = texts.groupBy("id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
+    if not content.where("a != b").isEmpty():
+        raise ValueError(f"{key} must name one text")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) can reach: columns ``node``, ``root``.
 

@@ -82,3 +82,28 @@ def word_slices(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(before & (~after | edge))
     counts = np.diff(np.searchsorted(starts, offsets))
     return starts, ends, counts
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = 250_000) -> np.ndarray:
+    """Hashes of words, ``most`` at a time, so that a very long text needs no more memory per byte than its own."""
+    parts = [slice_hashes(data, starts[i:i + most], ends[i:i + most]) for i in range(0, len(starts), most)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray,
+                 kept: np.ndarray) -> list[bytes]:
+    """Each text's ``kept`` words, joined by one blank; ``counts`` tells how many words each text has."""
+    before = np.concatenate([[0], np.cumsum(kept)])
+    firsts = before[np.concatenate([[0], np.cumsum(counts)])]
+    starts, ends = starts[kept], ends[kept]
+    # Every word comes with the byte that follows it, which then becomes a blank.
+    lengths = ends - starts + 1
+    stops = np.concatenate([[0], np.cumsum(lengths)])
+    joined = np.empty(stops[-1], np.uint8)
+    for i in range(0, len(starts), 250_000):
+        part = slice(i, i + 250_000)
+        places = ragged(starts[part], lengths[part])
+        joined[stops[i]:stops[i] + len(places)] = data[np.minimum(places, len(data) - 1)]
+    joined[stops[1:] - 1] = 32
+    whole, cuts = joined.tobytes(), stops[firsts].tolist()
+    return [whole[a:max(a, b - 1)] for a, b in zip(cuts, cuts[1:])]

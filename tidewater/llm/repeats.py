@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import suffixes
-from tidewater.llm.groups import stored
+from tidewater.llm.groups import require_one_text, stored
 from tidewater.llm.ragged import BYTE_KEYS, CHUNK_BYTES, mix, ragged, text_chunks
 from tidewater.sources.tables import read_table
 
@@ -289,9 +289,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     left out.
     """
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    content = plain.groupBy("id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
-    if not content.where("a != b").isEmpty():
-        raise ValueError(f"{key} must name one text")
+    require_one_text(plain, key)
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = range_bounds(plain, ranges)
     cut = {bound[:GRAM] for bound in bounds.tolist()}
