@@ -26,12 +26,13 @@ from tidewater.sources.tables import read_table
 WORDS = 20
 ROUNDS = 2
 #: Neighbouring symbols that make up a group.
-GROUP = 3
+GROUP = 2
 #: Words that are recompressed at a time.
 PART_WORDS = 400_000
 PLACE_BITS = np.uint64(20)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: What is known of a stretch of windows when it leaves its task: nothing, that others share its group, that it repeats.
+#: A stretch of windows travels as first window * 256 + count * 4 + state.  The state tells what is known of it:
+#: nothing, that others share its group, or that it repeats.
 NEW, SHARED, AGAIN = 0, 1, 2
 
 
@@ -166,8 +167,7 @@ def found_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 keep = ~copy | again
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array(keys[keep].view(np.int64)), "digest": pa.array(digests[keep].view(np.int64)),
-                    "id": pa.array(id_[keep]), "at": pa.array(at[keep]),
-                    "n": pa.array((n * 4 + state)[keep].astype(np.int32))})
+                    "id": pa.array(id_[keep]), "stretch": pa.array(((at << 8) + (n << 2) + state)[keep])})
 
 
 def compared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +176,12 @@ def compared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ids = batch.column("id").to_numpy()
         for first_row, end_row, data, offsets in text_chunks(batch.column("text")):
             lists = batch.column("stretches").slice(first_row, end_row - first_row)
-            entries = lists.flatten()
+            entries = lists.flatten().to_numpy()
             text = np.repeat(np.arange(end_row - first_row), lists.value_lengths().to_numpy(zero_copy_only=False))
-            at, n = entries.field("at").to_numpy(), entries.field("n").to_numpy().astype(np.int64)
-            id_, again, n = ids[first_row + text], n & 3 == AGAIN, n >> 2
-            yield windows(spread(id_[again], at[again]), id_[again], at[again], n[again])
+            order = np.lexsort((entries, text))
+            entries, text = entries[order], text[order]
+            at, n, again, id_ = entries >> 8, entries >> 2 & 63, entries & 3 == AGAIN, ids[first_row + text]
+            yield repeated_windows(id_[again], at[again], n[again])
             starts, ends, counts = word_slices(data, offsets)
             words = word_hashes(data, starts, ends)
             if len(words) < WORDS or again.all():
@@ -196,6 +197,15 @@ def compared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield windows(np.where(later, spread(id_, at), hashes), id_, at, later.astype(np.int64))
 
 
+def repeated_windows(ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sorted stretches of repeated windows, those that touch joined to one."""
+    heads = np.ones(len(ids), bool)
+    heads[1:] = (ids[1:] != ids[:-1]) | (at[1:] > at[:-1] + n[:-1])
+    first = np.flatnonzero(heads)
+    last = np.append(first[1:], len(ids))[:len(first)] - 1
+    return windows(spread(ids[first], at[first]), ids[first], at[first], at[last] + n[last] - at[first])
+
+
 def windows(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Rows whose ``n`` is 0 stand for one window that may have occurred earlier in another task's texts."""
     return pa.RecordBatch.from_pydict({"window": pa.array(keys.view(np.int64)), "id": pa.array(ids),
@@ -233,17 +243,18 @@ def without_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "te
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     require_one_text(plain, key)
     alike, group = Window.partitionBy("key", "digest"), Window.partitionBy("key")
-    place, state = F.struct("id", "at"), F.col("n").bitwiseAND(3)
-    met = plain.mapInArrow(found_stretches, "key long, digest long, id long, at long, n int") \
+    place, state = F.struct("id", F.shiftright("stretch", 2)), F.col("stretch").bitwiseAND(3)
+    met = plain.mapInArrow(found_stretches, "key long, digest long, id long, stretch long") \
         .withColumn("again", (state == AGAIN) | (place > F.min(place).over(alike))) \
         .withColumn("shared", (F.max(state).over(group) == SHARED) | (F.min("digest").over(group) != F.max("digest").over(group))) \
         .where("again OR shared")
-    entry = F.struct("at", (F.col("n") - state + F.when(F.col("again"), AGAIN).otherwise(SHARED)).alias("n"))
-    compared = met.groupBy("id").agg(F.collect_set(entry).alias("stretches")).join(plain, "id") \
+    marked = F.col("stretch") - state + F.when(F.col("again"), AGAIN).otherwise(SHARED)
+    compared = met.groupBy("id").agg(F.collect_list(marked).alias("stretches")).join(plain, "id") \
         .mapInArrow(compared_windows, "window long, id long, at long, n int")
+    place = F.struct("id", "at")
     repeats = compared.withColumn("later", place > F.min(place).over(Window.partitionBy("window"))) \
         .where("later OR n > 0").groupBy("id") \
-        .agg(F.collect_set(F.struct("at", F.greatest("n", F.lit(1)).alias("n"))).alias("repeats"))
+        .agg(F.collect_list(F.struct("at", F.greatest("n", F.lit(1)).alias("n"))).alias("repeats"))
     return plain.join(repeats, "id", "left") \
         .mapInArrow(remainders, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", key)
 
