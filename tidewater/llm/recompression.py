@@ -26,7 +26,7 @@ from tidewater.sources.tables import read_table
 WORDS = 20
 ROUNDS = 2
 #: Neighbouring symbols that make up a group.
-GROUP = 2
+GROUP = 3
 #: Words that are recompressed at a time.
 PART_WORDS = 400_000
 PLACE_BITS = np.uint64(20)
@@ -164,9 +164,11 @@ def found_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 mixed = np.bincount(head, same & ~copy)[head] > 0 if len(head) else same
                 state = np.where(again, AGAIN, np.where(mixed, SHARED, NEW))
                 keys = np.where(same, spread(id_, at), keys)
-                keep = ~copy | again
+                keep = np.flatnonzero(~copy | again)
+                # In the order of the texts, neighbouring rows compress well.
+                keep = keep[np.argsort(order[keep])]
                 yield pa.RecordBatch.from_pydict({
-                    "key": pa.array(keys[keep].view(np.int64)), "digest": pa.array(digests[keep].view(np.int64)),
+                    "key": pa.array(keys[keep].view(np.int64)), "digest": pa.array(digests[keep].astype(np.uint32).view(np.int32)),
                     "id": pa.array(id_[keep]), "stretch": pa.array(((at << 8) + (n << 2) + state)[keep])})
 
 
@@ -194,7 +196,8 @@ def compared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             later = np.concatenate([[False], hashes[1:] == hashes[:-1]])
             head = np.maximum.accumulate(np.where(later, 0, np.arange(len(later))))
             later = (id_ != id_[head]) | (at != at[head])
-            yield windows(np.where(later, spread(id_, at), hashes), id_, at, later.astype(np.int64))
+            keys, back = np.where(later, spread(id_, at), hashes), np.argsort(order)
+            yield windows(*(x[back] for x in (keys, id_, at, later.astype(np.int64))))
 
 
 def repeated_windows(ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -244,9 +247,10 @@ def without_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "te
     require_one_text(plain, key)
     alike, group = Window.partitionBy("key", "digest"), Window.partitionBy("key")
     place, state = F.struct("id", F.shiftright("stretch", 2)), F.col("stretch").bitwiseAND(3)
-    met = plain.mapInArrow(found_stretches, "key long, digest long, id long, stretch long") \
-        .withColumn("again", (state == AGAIN) | (place > F.min(place).over(alike))) \
+    met = plain.mapInArrow(found_stretches, "key long, digest int, id long, stretch long") \
+        .repartition("key").sortWithinPartitions("key", "digest") \
         .withColumn("shared", (F.max(state).over(group) == SHARED) | (F.min("digest").over(group) != F.max("digest").over(group))) \
+        .withColumn("again", (state == AGAIN) | (place > F.min(place).over(alike))) \
         .where("again OR shared")
     marked = F.col("stretch") - state + F.when(F.col("again"), AGAIN).otherwise(SHARED)
     compared = met.groupBy("id").agg(F.collect_list(marked).alias("stretches")).join(plain, "id") \
