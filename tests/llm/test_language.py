@@ -61,3 +61,34 @@ def test_only_texts_without_a_language_go(spark):
     kept = language.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == 400
     assert language.keep_identified(documents(spark, [])).count() == 0
+
+
+def test_few_texts_are_followed_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    counts = np.array([700, 0, 40, 900, 3, 41])
+    scores = rng.normal(size=(counts.sum(), 4)).astype(np.float32)
+    monkeypatch.setattr(language, "FEW_TEXTS", 0)
+    together = language.best_path(scores, counts, 1.5)
+    for few in (2, 4, 100):
+        monkeypatch.setattr(language, "FEW_TEXTS", few)
+        assert (language.best_path(scores, counts, 1.5) == together).all()
+
+
+def test_very_long_text_is_scored_in_parts(spark, monkeypatch):
+    made = rows()
+    model = language.fit(documents(spark, made))
+    text = " ".join(r[1] for r in sorted(made, key=lambda r: r[2]))
+    docs = documents(spark, [(1, text, None, None, None), (2, made[0][1], None, None, None)])
+    whole = sorted(language.identify(docs, model).collect())
+    assert [s.lang for s in whole[0].spans] == ["de", "en", "ru"]
+    assert whole[0].spans[1].start == text.index(next(r[1] for r in made if r[2] == "en"))
+    chunks = list(language.text_parts(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())])))
+    assert len(chunks) == 1
+    monkeypatch.setattr(language, "CHUNK_BYTES", 1000)
+    data = np.frombuffer(text.encode(), np.uint8)
+    alphabet = language.Alphabet()
+    parts = language.ScoredWords(data, np.array([0, len(data)]), alphabet, model)
+    monkeypatch.setattr(language, "CHUNK_BYTES", 10**9)
+    once = language.ScoredWords(data, np.array([0, len(data)]), alphabet, model)
+    for name in ("counts", "sizes", "places", "scores"):
+        assert (getattr(parts, name) == getattr(once, name)).all()

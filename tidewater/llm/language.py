@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.pretokens import LETTER, character_classes
-from tidewater.llm.ragged import mix, text_chunks
+from tidewater.llm.ragged import CHUNK_BYTES, mix, text_chunks
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -23,8 +23,10 @@ UNKNOWN = "und"
 DOCUMENTS_PER_LANGUAGE = 2000
 GRAM_BITS = 16
 SWITCH_PENALTY = 12.0
-#: Scores of so many words and languages are held at once.
-SCORES_HELD = 12_000_000
+#: Scores of so many words and languages are held at once, beyond those of one text.
+SCORES_HELD = 2_000_000
+#: With fewer texts left than this, paths are followed word by word.
+FEW_TEXTS = 24
 #: Share of a language's training letters from which it counts as written in a script.
 WRITTEN_IN = 0.01
 OTHER_SCRIPT = "other"
@@ -62,6 +64,7 @@ class Words:
         points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         lead = np.flatnonzero((data & 0xC0) != 0x80)
         texts = np.searchsorted(lead, offsets)
+        self.letters = len(lead)
         letter = alphabet.letters[points]
         first = np.zeros(len(points) + 1, bool)
         first[texts] = True
@@ -87,6 +90,37 @@ class Words:
         self.scripts = alphabet.scripts[points[self.starts]]
 
 
+def text_parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A chunk of texts as it is, but one very long text in parts, cut at blanks, punctuation or digits."""
+    if len(offsets) > 2 or len(data) <= 2 * CHUNK_BYTES:
+        yield data, offsets
+        return
+    plain = (data < 65) | (data > 90) & (data < 97) | (data > 122) & (data < 128)
+    begin = 0
+    while begin < len(data):
+        end = min(begin + CHUNK_BYTES, len(data))
+        while end < len(data) and not plain[end:end + CHUNK_BYTES].any():
+            end = min(end + CHUNK_BYTES, len(data))
+        if end < len(data):
+            end += int(plain[end:end + CHUNK_BYTES].argmax())
+        yield data[begin:end], np.array([0, end - begin])
+        begin = end
+
+
+class ScoredWords:
+    """Number of words for each text of a chunk, and size, place and scores of every word."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet, model: Model):
+        parts, before = [], 0
+        for part, cuts in text_parts(data, offsets):
+            words = Words(part, cuts, alphabet)
+            parts.append((words.counts, words.sizes, words.places + before, model.word_scores(words)))
+            before += words.letters
+        self.counts, self.sizes, self.places, self.scores = (np.concatenate(x) for x in zip(*parts))
+        if len(parts) > 1:
+            self.counts = self.counts.sum(keepdims=True)
+
+
 class Model:
     """Scores of trigrams and scripts for each language."""
 
@@ -132,11 +166,11 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         total = np.zeros(rows * many, np.int64)
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column("text")):
-                words = Words(data, offsets, alphabet)
-                owner = np.repeat(batch.column("place").slice(first, end - first).to_numpy(), words.counts)
-                total += np.bincount(words.grams * many + np.repeat(owner, words.sizes + 1), minlength=len(total))
-                total += np.bincount(((1 << GRAM_BITS) + words.scripts.astype(np.int64)) * many + owner,
-                                     words.sizes, len(total)).astype(np.int64)
+                for words in (Words(part, cuts, alphabet) for part, cuts in text_parts(data, offsets)):
+                    owner = np.repeat(batch.column("place").slice(first, end - first).to_numpy(), words.counts)
+                    total += np.bincount(words.grams * many + np.repeat(owner, words.sizes + 1), minlength=len(total))
+                    total += np.bincount(((1 << GRAM_BITS) + words.scripts.astype(np.int64)) * many + owner,
+                                         words.sizes, len(total)).astype(np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": seen.astype(np.int64), "n": total[seen]})
 
@@ -148,15 +182,43 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return Model(languages, table[:1 << GRAM_BITS], table[1 << GRAM_BITS:])
 
 
+def followed_alone(scores: np.ndarray, before: np.ndarray, penalty: float) -> tuple[np.ndarray, int]:
+    """The best path through the rest of one text, and the language it comes from; ``before`` are the scores so far."""
+    now, came = before.tolist(), []
+    for first in range(0, len(scores), 100_000):
+        for word in scores[first:first + 100_000].tolist():
+            most = max(now)
+            switch = most - penalty
+            if min(now) >= switch:
+                came.append(None)
+                now = [a + b for a, b in zip(now, word)]
+            else:
+                best = now.index(most)
+                came.append([i if a >= switch else best for i, a in enumerate(now)])
+                now = [(a if a >= switch else switch) + b for a, b in zip(now, word)]
+    state, labels = now.index(max(now)), np.zeros(len(scores), np.int16)
+    for i in range(len(scores) - 1, -1, -1):
+        labels[i] = state
+        if came[i] is not None:
+            state = came[i][state]
+    return labels, state
+
+
 def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """The language of every word on each text's best path; all texts advance word by word together."""
+    """The language of every word on each text's best path.
+
+    All texts advance word by word together, until so few are left that each is followed alone.
+    """
     order = np.argsort(-counts, kind="stable")
     starts = (np.cumsum(counts) - counts)[order]
     live = np.searchsorted(-counts[order], -np.arange(int(counts.max(initial=0))), "left")
+    together = int(np.searchsorted(-live, -FEW_TEXTS, "right")) if scores.shape[1] else len(live)
+    # The first step always goes together, as it starts the paths.
+    together = min(max(together, 1), len(live))
     own = np.arange(scores.shape[1])
     came = np.zeros(scores.shape, np.int16)
     at = np.zeros((len(counts), scores.shape[1]), np.float32)
-    for step, n in enumerate(live):
+    for step, n in enumerate(live[:together]):
         place, now = starts[:n] + step, at[:n]
         if step:
             best = now.argmax(1)
@@ -166,7 +228,10 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PE
         at[:n] = now + scores[place]
     labels = np.zeros(len(scores), np.int16)
     state = at.argmax(1) if scores.shape[1] else np.zeros(len(counts), np.int64)
-    for step in range(len(live) - 1, -1, -1):
+    for text in range(live[together] if together < len(live) else 0):
+        rest = slice(starts[text] + together, starts[text] + counts[order[text]])
+        labels[rest], state[text] = followed_alone(scores[rest], at[text], penalty)
+    for step in range(together - 1, -1, -1):
         place = starts[:live[step]] + step
         labels[place] = state[:live[step]]
         state[:live[step]] = came[place, state[:live[step]]]
@@ -182,6 +247,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     ``lang_pred`` is the language of most letters and ``score`` their share.
     Spans are in code points.  A text that is NULL or has no letter is ``und``
     with score 0 and no spans, as is every text when the model knows no language.
+    A very long text is scored in parts; a task then holds about 40 bytes for each
+    of its words and four for every language.
     """
     added = ["lang_pred", "score", "spans"]
     kept = [c for c in docs.columns if c not in added]
@@ -192,9 +259,11 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         alphabet, many = Alphabet(), len(model.languages)
         names = np.array([*model.languages, UNKNOWN], object)
 
-        def finish(rows: pa.RecordBatch, parts: list[Words], scores: list[np.ndarray]) -> pa.RecordBatch:
-            counts, sizes, places = (np.concatenate([getattr(p, a) for p in parts]) for a in ("counts", "sizes", "places"))
-            labels = best_path(np.concatenate(scores), counts).astype(np.int64)
+        def finish(rows: pa.RecordBatch, parts: list[ScoredWords]) -> pa.RecordBatch:
+            counts, sizes, places, scores = (np.concatenate([getattr(p, a) for p in parts])
+                                             for a in ("counts", "sizes", "places", "scores"))
+            parts.clear()
+            labels = best_path(scores, counts).astype(np.int64)
             owner = np.repeat(np.arange(len(counts)), counts)
             letters = np.bincount(owner * max(many, 1) + labels, sizes, len(counts) * max(many, 1)).reshape(len(counts), -1)
             total = letters.sum(1)
@@ -214,16 +283,14 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 [*kept, *added])
 
         for batch in batches:
-            begin, parts, scores = 0, [], []
+            begin, parts = 0, []
             for first, end, data, offsets in text_chunks(batch.column(text)):
-                if sum(map(len, scores)) * many > SCORES_HELD:
-                    yield finish(batch.slice(begin, first - begin), parts, scores)
-                    begin, parts, scores = first, [], []
-                parts.append(Words(data, offsets, alphabet))
-                scores.append(model.word_scores(parts[-1]))
-                del parts[-1].grams
+                parts.append(ScoredWords(data, offsets, alphabet, model))
+                if sum(len(p.scores) for p in parts) * many > SCORES_HELD:
+                    yield finish(batch.slice(begin, end - begin), parts)
+                    begin = end
             if parts:
-                yield finish(batch.slice(begin), parts, scores)
+                yield finish(batch.slice(begin), parts)
 
     return docs.mapInArrow(label, schema)
 
