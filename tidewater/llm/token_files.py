@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +120,12 @@ def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
     return np.dtype("<u2" if most < 1 << 16 else "<u4")
 
 
-def library_encoder(tokenizer_json: str, classes: np.ndarray) -> Encoder:
-    """An encoder that has the tokenizers library encode every distinct piece."""
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer_json: str) -> Encoder:
+    """An encoder that has the tokenizers library encode every distinct piece.
+
+    A Python worker keeps it between tasks, with the pieces it has learnt.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -132,7 +137,7 @@ def library_encoder(tokenizer_json: str, classes: np.ndarray) -> Encoder:
                                                             add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found], np.int64)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return Encoder(encode_distinct, special, classes)
+    return Encoder(encode_distinct, special, character_classes())
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: str = "text",
@@ -147,10 +152,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, text: s
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    classes, number = character_classes(), id_type(tokenizer_json, end_id)
+    number = id_type(tokenizer_json, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_json, classes)
+        encoder = library_encoder(tokenizer_json)
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 ids, counts = encoder.encode(data, offsets)
