@@ -21,7 +21,7 @@ def check(rows, got):
         assert 0 <= r.taken <= 3 * r.size
         taken[name] += r.taken
     for name in names:
-        assert abs(taken[name] - goal[name]) <= 4 * mixture.BLOCK_WORDS
+        assert abs(taken[name] - goal[name]) <= max(4, 0.05 * min(goal[name], 80 * mixture.BLOCK_WORDS))
 
 
 def test_sources_come_near_their_targets(spark, tmp_path):
@@ -33,6 +33,18 @@ def test_sources_come_near_their_targets(spark, tmp_path):
     assert sorted(first) == sorted(mixture.mixed_sources(spark, folder).collect())
 
 
+def test_small_sources_beside_a_large_one(spark, tmp_path):
+    """Each small source can take three times its size, which all of them reach by their weights."""
+    small = {f"s{i:02}": 10 + 15 * i for i in range(20)}
+    rows = [(i, "w " * n, None, s, None) for i, (s, n) in enumerate(small.items())]
+    rows += [(100 + i, "w " * 100, None, "z", None) for i in range(200)]
+    taken = {r.doc_id: r.taken for r in mixture.mixed_sources(spark, saved(documents(spark, rows), tmp_path)).collect()}
+    for i, size in enumerate(small.values()):
+        assert abs(taken[i] - 3 * size) <= max(4, 0.05 * 3 * size)
+    total = sum(small.values())
+    assert abs(sum(taken[100 + i] for i in range(200)) - (20_000 + total - 3 * total)) <= 200
+
+
 def test_full_sources_pass_on_what_they_cannot_take():
     assert mixture.targets([100, 10, 890], [5, 2, 1]) == [300.0, 30.0, 670.0]
     assert mixture.targets([0, 0], [5, 2]) == [0.0, 0.0]

@@ -1,7 +1,7 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
 Every source's documents are shuffled and its words cut into blocks of equal
-size.  Points of the golden-ratio sequence, mapped through the cumulative
+size, smaller ones where a source is small.  Points of the golden-ratio sequence, mapped through the cumulative
 targets, name the source of each slot, so that every stretch of the schedule
 holds the sources close to their shares; a source's n-th slot takes its n-th
 block, starting over when all are used.
@@ -9,15 +9,20 @@ block, starting over when all are used.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.groups import stored
 from tidewater.llm.native import range_buckets, running_total
 from tidewater.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
+#: Small sources have so many blocks at least, if they have as many words.
+LEAST_BLOCKS = 100
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 FINE = 2**52
@@ -55,12 +60,15 @@ class Plan:
         self.names = [r[0] for r in rows]
         self.sizes = [int(r["size"] or 0) for r in rows]
         self.targets = targets(self.sizes, [weights[i % len(weights)] for i in range(len(rows))])
-        self.blocks = [-(-size // block_words) for size in self.sizes]
-        self.slots = -(-sum(self.sizes) // block_words)
+        self.block_words = [min(max(size // LEAST_BLOCKS, 1), block_words) for size in self.sizes]
+        self.blocks = [-(-size // words) for size, words in zip(self.sizes, self.block_words)]
+        # A source's last block may be short, so its turns follow from its blocks' mean size.
+        turns = [goal * n / size if size else 0.0 for goal, n, size in zip(self.targets, self.blocks, self.sizes)]
+        self.slots = math.ceil(sum(turns))
         self.bits = max(max((r["n"] for r in rows), default=0) // DOCUMENTS_PER_TASK, 1).bit_length()
-        self.cuts, total, at = [], sum(self.targets), 0.0
-        for target in self.targets[:-1]:
-            at += target
+        self.cuts, total, at = [], sum(turns), 0.0
+        for turn in turns[:-1]:
+            at += turn
             self.cuts.append(int(at / total * FINE) if total else 0)
 
     def index(self, source: Column) -> Column:
@@ -74,12 +82,15 @@ class Plan:
         return F.get(F.lit(values or [0]).cast(f"array<{kind}>"), index)
 
 
-def placed(docs: DataFrame, text: str, source: str, weights: tuple[float, ...],
-           block_words: int) -> tuple[DataFrame, Plan]:
+def sized(docs: DataFrame, text: str) -> DataFrame:
+    """Documents with their number of words as ``size``."""
+    return docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+
+
+def placed(docs: DataFrame, source: str, weights: tuple[float, ...], block_words: int) -> tuple[DataFrame, Plan]:
     """Documents with ``size``, their source's place in the plan and their first word's place in its shuffled words."""
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    plan = Plan(sized, source, weights, block_words)
-    shuffled = sized.withColumns({"_source": plan.index(F.col(source)),
+    plan = Plan(docs, source, weights, block_words)
+    shuffled = docs.withColumns({"_source": plan.index(F.col(source)),
                                   "_order": F.xxhash64(F.lit("mix"), "doc_id", "size")})
     shuffled = shuffled.withColumn("_bucket", F.shiftright("_order", 64 - plan.bits))
     return running_total(shuffled, "size", ["_order", "doc_id"], "_bucket", ["_source"], "_start"), plan
@@ -104,12 +115,13 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", weights: tu
     Sources are taken in code point order with NULL last and get the weights in
     turn.  Texts that are NULL or hold no words take no part.
     """
-    documents, plan = placed(docs.select("doc_id", text, source), text, source, weights, block_words)
-    return pieces(documents, plan, block_words)
+    documents, plan = placed(stored(sized(docs, text).select("doc_id", source, "size"), "sizes"), source, weights, block_words)
+    return pieces(documents, plan)
 
 
-def pieces(documents: DataFrame, plan: Plan, block_words: int) -> DataFrame:
+def pieces(documents: DataFrame, plan: Plan) -> DataFrame:
     first, end = F.col("_start"), F.col("_start") + F.col("size")
+    block_words = plan.value(plan.block_words, F.col("_source"), "long")
     cut = documents.where("size > 0").select("_source", "_start", "size", F.explode(F.sequence(
         F.floor(first / block_words), F.floor((end - 1) / block_words))).alias("_block"))
     words = F.least(end, (F.col("_block") + 1) * block_words) - F.greatest(first, F.col("_block") * block_words)
@@ -130,17 +142,17 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source",
         plain = plain.withColumn("doc_id", F.col(inner["doc_id"]))
     else:
         plain = plain.withColumn("doc_id", F.xxhash64(*names))
-    documents, plan = placed(plain, inner[text], inner[source], weights, block_words)
-    first = documents.where("size > 0").withColumn("_block", F.floor(F.col("_start") / block_words))
+    documents, plan = placed(sized(plain, inner[text]), inner[source], weights, block_words)
+    first = documents.where("size > 0").withColumn(
+        "_block", F.floor(F.col("_start") / plan.value(plan.block_words, F.col("_source"), "long")))
     return first.join(schedule(docs.sparkSession, plan), ["_source", "_block"]).select(*names).toDF(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mixture takes, next to its source's size and target."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
-    documents, plan = placed(docs, "text", "source", WEIGHTS, BLOCK_WORDS)
-    documents = documents.drop("text")
-    taken = pieces(documents, plan, BLOCK_WORDS).groupBy("_source", "_start").agg(F.sum("words").alias("_taken"))
+    docs = sized(read_table(spark, sf_dir, "documents"), "text").select("doc_id", "source", "size")
+    documents, plan = placed(stored(docs, "sizes"), "source", WEIGHTS, BLOCK_WORDS)
+    taken = pieces(documents, plan).groupBy("_source", "_start").agg(F.sum("words").alias("_taken"))
     return documents.join(taken, ["_source", "_start"], "left").select(
         "doc_id", "size", plan.value(plan.sizes, F.col("_source"), "long").alias("source_size"),
         plan.value(plan.targets, F.col("_source"), "double").alias("target"),
