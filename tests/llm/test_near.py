@@ -83,6 +83,20 @@ def test_embedding_links_match_all_pairs(spark, tmp_path):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_buckets_hold_few_distant_vectors():
+    rng = np.random.default_rng(4)
+    for rows in (500, 5000):
+        vectors = rng.normal(size=(rows, 64))
+        close = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        other = rng.normal(size=close.shape)
+        other -= (other * close).sum(1, keepdims=True) * close
+        near = 0.98 * close + np.sqrt(1 - 0.98 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        buckets, others = embeddings.bucket_hashes(close, rows), embeddings.bucket_hashes(near, rows)
+        met = np.mean([np.isin(a, b).any() for a, b in zip(buckets, others)])
+        _, sizes = np.unique(buckets, return_counts=True)
+        assert met > 0.99 and (sizes * (sizes - 1) / 2).sum() < rows / 2
+
+
 def test_no_rows(spark, tmp_path):
     spark.createDataFrame([], "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert embeddings.near_embeddings(spark, str(tmp_path)).count() == 0

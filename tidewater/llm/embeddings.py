@@ -1,12 +1,15 @@
 """Near copies among embeddings: cross-polytope hashing after fast Hadamard rotations.
 
 A rotated unit vector hashes to its largest coordinate and that coordinate's
-sign.  Each vector also enters the buckets of its second-largest coordinates, so
-that close vectors whose order of coordinates differs still meet.
+sign.  A bucket joins the hashes of several rotations, the more the larger the
+table, so that vectors far apart hardly ever share one.  Each vector also enters
+the buckets of its second-largest coordinates, so that close vectors whose order
+of coordinates differs still meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +22,10 @@ from tidewater.llm.ragged import mix
 from tidewater.sources.tables import read_table
 
 SIMILARITY = 0.98
-#: Hash tables; a bucket of a table joins the coordinates of two rotations.
+#: Hash tables: with six rotations for a bucket, pairs at the threshold share one in all but 1 in 10,000 cases.
 TABLES = 12
+#: Possible buckets for each vector of the largest label and each table.
+ROOM = 250
 
 
 def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -47,15 +52,23 @@ def largest(vectors: np.ndarray) -> list[np.ndarray]:
     return [(order[:, i] * 2 + signs[:, i]).astype(np.uint64) for i in range(2)]
 
 
-def bucket_hashes(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """Three buckets of every table for each vector: its own and the two nearest others."""
+def rotations_for(width: int, rows: int) -> int:
+    """How many rotations leave ROOM buckets for each of ``rows`` vectors in every table."""
+    return min(max(2, math.ceil(math.log(ROOM * TABLES * max(1, rows)) / math.log(2 * width))), 8)
+
+
+def bucket_hashes(vectors: np.ndarray, rows: int, tables: int = TABLES) -> np.ndarray:
+    """For each vector and table, its own bucket and, for every rotation, the nearest other; ``rows`` are to be compared."""
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     vectors = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
-    buckets = []
+    rotations, buckets = rotations_for(width, rows), []
     for table in range(tables):
-        first, second = (largest(rotated(vectors, 2 * table + i)) for i in range(2))
-        for i, j in ((0, 0), (1, 0), (0, 1)):
-            buckets.append(mix((np.uint64(table + 1) << np.uint64(48)) + (first[i] << np.uint64(24)) + second[j]))
+        found = [largest(rotated(vectors, rotations * table + i)) for i in range(rotations)]
+        for probed in range(-1, rotations):
+            bucket = np.full(len(vectors), table + 1, np.uint64)
+            for i, places in enumerate(found):
+                bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + places[i == probed])
+            buckets.append(bucket)
     return np.stack(buckets, 1)
 
 
@@ -89,13 +102,14 @@ def embedding_groups(rows: DataFrame, key: str = "vec_id", vector: str = "embedd
     plain = stored(plain.withColumn("same", F.when(usable, F.sha2(F.to_json(content), 256))), "embeddings")
     equal = plain.where("same IS NOT NULL").groupBy("same").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     first = plain.join(equal.select(F.col("node").alias("key"), "copies"), "key").drop("same")
+    most = plain.where("same IS NOT NULL").groupBy("label").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch.column("vector").value_lengths().to_numpy()
             for width in np.unique(widths):
                 part = batch.filter(pa.array(widths == width))
-                buckets = bucket_hashes(matrix(part.column("vector"), int(width)))
+                buckets = bucket_hashes(matrix(part.column("vector"), int(width)), most)
                 ends = np.arange(len(buckets) + 1, dtype=np.int32) * buckets.shape[1]
                 yield pa.RecordBatch.from_pydict({
                     "node": part.column("key"), "kind": pa.array(np.full(len(buckets), width), pa.int64()),
@@ -119,10 +133,12 @@ def embedding_groups(rows: DataFrame, key: str = "vec_id", vector: str = "embedd
         for width, name in {*zip(widths.tolist(), labels.tolist())}:
             at = np.flatnonzero((widths == width) & (labels == name))
             vectors = matrix(part.column("vector").take(pa.array(at)), width)
-            a, b = np.nonzero(vectors @ vectors.T >= similarity)
-            keep = (a < b) if not len(second) else (second[at[a]] < second[at[b]])
-            left.append(at[a[keep]])
-            right.append(at[b[keep]])
+            one, other = (~second[at], second[at]) if len(second) else (np.ones(len(at), bool),) * 2
+            a, b = np.nonzero(vectors[one] @ vectors[other].T >= similarity)
+            a, b = at[one][a], at[other][b]
+            keep = slice(None) if len(second) else a < b
+            left.append(a[keep])
+            right.append(b[keep])
         return np.concatenate(left), np.concatenate(right)
 
     rows = plain.select("key", "same").join(equal, "same", "left").drop("same")
