@@ -68,7 +68,7 @@ def min_hashes(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return values
 
 
-def least_matches(similarity: float, tolerance: float) -> list[int]:
+def least_matches(similarity: float, tolerance: float = TOLERANCE) -> list[int]:
     """For n compared values, the fewest matches at which a pair is still worth comparing.
 
     With no prior knowledge, the chance of a similarity of at least s after m
@@ -102,9 +102,9 @@ def shared(sets: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.nda
 
 
 def similar_pairs(sets: np.ndarray, counts: np.ndarray, second: np.ndarray, similarity: float,
-                  tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs of texts whose sets reach the similarity."""
-    values, least = min_hashes(sets, counts), least_matches(similarity, tolerance)
+                  least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of texts whose sets reach the similarity; ``least`` are the matches that keep a pair."""
+    values = min_hashes(sets, counts)
     a, b = (np.flatnonzero(~second), np.flatnonzero(second)) if len(second) else (np.arange(len(counts)),) * 2
     matches = np.zeros((len(a), len(b)), np.int16)
     for k in range(STEP):
@@ -128,12 +128,13 @@ def similar_pairs(sets: np.ndarray, counts: np.ndarray, second: np.ndarray, simi
 
 
 def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row ``key``, the ``bytes`` of its text, a digest ``same`` of its shingle set and its band hashes.
+    """Per row ``key``, a ``digest`` of its text and its ``bytes``, a digest ``same`` of its shingle set and its band hashes.
 
     ``same`` is NULL for texts without words.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts = batch.column("digest")
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 sets, counts = shingle_sets(data, offsets)
                 values = min_hashes(sets, counts).astype(np.uint64)
@@ -151,12 +152,12 @@ def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
                 digests = np.ascontiguousarray(sums.T).tobytes()
                 ends = np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
-                    "key": batch.column("key").slice(first, end - first),
+                    "key": batch.column("key").slice(first, end - first), "digest": texts.slice(first, end - first),
                     "bytes": np.diff(offsets),
                     "same": pa.array([digests[i * 16:i * 16 + 16] if f else None for i, f in enumerate(filled)], pa.binary()),
                     "bands": pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))})
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \
-        .mapInArrow(sketch, "key long, bytes long, same binary, bands array<long>")
+    return docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text")) \
+        .mapInArrow(sketch, "key long, digest long, bytes long, same binary, bands array<long>")
 
 
 def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -166,31 +167,39 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``group`` is the smallest key reachable over links, itself included.  Equal
     sets of shingles link.  A text that is NULL or has no words links with
     nothing.  Keys must be integers; rows that share a key are copies of one
-    document and count once; rows without a key are left out.
+    document and count once, by the text of the smallest digest should they differ;
+    rows without a key are left out.
     """
     light = sketches(docs.where(F.col(key).isNotNull()), key, text)
-    light = stored(light.dropDuplicates(["key"]), "sketches")
+    chosen = F.min(F.struct("digest", "bytes", "same", "bands")).alias("chosen")
+    light = stored(light.groupBy("key").agg(chosen).select("key", "chosen.*"), "sketches")
     equal = light.where("same IS NOT NULL").groupBy("same").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     first = light.join(equal.select(F.col("node").alias("key"), "copies"), "key")
     buckets = first.select(F.col("key").alias("node"), F.explode("bands").alias("bucket"))
     near = stored(connected(chained(buckets)), "near")
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).dropDuplicates(["node"])
-    members = near.join(first.select(F.col("key").alias("node"), "copies", "bytes"), "node").join(texts, "node")
+    texts = docs.select(F.col(key).alias("node"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    members = near.join(first.select(F.col("key").alias("node"), "digest", "copies", "bytes"), "node")
+    # Only texts that are compared go further; where these are few, Spark sends their keys to the texts.
+    members = members.join(texts, ["node", "digest"]).dropDuplicates(["node", "digest"])
+    least = least_matches(similarity)
 
     def compare(rows: pa.Table, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"))]
         return similar_pairs(np.concatenate([s for s, _ in parts]), np.concatenate([c for _, c in parts]),
-                             second, similarity)
+                             second, similarity, least)
 
     rows = light.select("key", "same").join(equal, "same", "left").drop("same")
     return with_groups(rows, "key", links_within(members, compare)).withColumnRenamed("key", key)
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Drop documents that are near copies of one with a smaller key; rows without a key stay."""
+    """Drop documents that are near copies of one with a smaller key; rows without a key stay.
+
+    Of rows that share key and text one stays; different texts under one key stay or go together.
+    """
     groups = similarity_groups(docs, key, text)
     dropped = groups.where(F.col(key) != F.col("group")).select(F.col(key).alias("_dropped"))
-    return docs.dropDuplicates([key]).where(F.col(key).isNotNull()) \
+    return docs.dropDuplicates([key, text]).where(F.col(key).isNotNull()) \
         .join(dropped, F.col(key) == F.col("_dropped"), "left_anti") \
         .unionByName(docs.where(F.col(key).isNull()))
 
