@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_rows
-from tidewater.plans import (log_jobs, log_oracles, record_jobs, sales_jobs, sales_oracles,
+from tidewater.plans import (log_jobs, log_oracles, record_jobs, registered_jobs, sales_jobs, sales_oracles,
                              source_jobs, source_oracles, warehouse_jobs, warehouse_oracles)
 
 TABLES = ["source_registry", "source_records", "fetch_log", "stored_objects", "log_lines",
           "sales_orders"]
 
 JOBS = {
+    "error_patterns": (log_jobs.error_patterns, log_oracles.ERROR_LINE_PATTERNS),
+    "record_history": (registered_jobs.record_history, source_oracles.RECORD_VERSIONS),
     "log_reship_dedup": (log_jobs.log_reship_dedup, log_oracles.FIRST_LOG_SHIPMENTS),
     "system_log_ingest": (log_jobs.system_log_ingest, log_oracles.SYSTEM_LOG_LINES),
     "container_log_ingest": (log_jobs.container_log_ingest, log_oracles.CONTAINER_LOG_LINES),

@@ -193,7 +193,7 @@ def test_source_dispatch(spark):
     df = spark.createDataFrame(rows, "source_id long, source_type string, config_json string")
     got = dict(dispatch.resolve_readers(df).collect())
     assert got == {1: "api", 2: "api", 3: "file_csv", 4: "file_parquet", 5: "file_json",
-                   6: "error", 7: "error", 8: "error", 9: "error", 10: "mock", 11: "database"}
+                   6: "error", 7: "file_json", 8: "error", 9: "error", 10: "mock", 11: "database"}
 
 
 def test_declared_file_sources_read(spark, tmp_path, small):
@@ -240,7 +240,7 @@ def test_read_source_by_spec(spark, tmp_path):
     with pytest.raises(ValueError):
         read_source(spark, {"type": "ftp"})
     with pytest.raises(ValueError):
-        read_source(spark, {"type": "file", "config": {"path": str(tmp_path)}})
+        read_source(spark, {"type": "file", "config": {"path": str(tmp_path), "format": "xml"}})
 
 
 def test_fetch_and_land_calls_each_endpoint_once(spark, tmp_path):

@@ -38,19 +38,20 @@ APP_COLUMNS = ["stream", "byte_offset", "ts", "level", "component", "logger", "s
 def first_shipments(df: DataFrame) -> DataFrame:
     """One row per ``(stream, byte_offset)``: the copy with the earliest ``collected_at``.
 
-    Copies of a position share their other columns, so the aggregate only has
-    to carry the first copy; partial aggregation drops re-shipped copies before
-    the shuffle.
+    The aggregate only has to carry the first copy; partial aggregation drops
+    re-shipped copies before the shuffle.
     """
     others = [c for c in df.columns if c not in KEY + ["collected_at"]]
     agg = [F.min("collected_at").alias("collected_at")]
     if others:
         # Copies collected at the same instant are told apart by line, then job, then
-        # the richer metadata, so the choice never depends on task order.
+        # the richer metadata, then its text, so the choice never depends on task order.
         order = [F.col("collected_at")]
         order += [F.col(c) for c in ("line", "job") if c in others]
         if "docker_meta" in others:
-            order.append(-F.coalesce(F.size("docker_meta"), F.lit(-1)))
+            meta = F.col("docker_meta")
+            order.append(F.when(meta.isNotNull(), -F.size(meta)).otherwise(0))
+            order.append(F.when(meta.isNotNull(), F.to_json(F.map_from_entries(F.array_sort(F.map_entries(meta))))))
         agg.append(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
     out = df.groupBy(*KEY).agg(*agg)
     if others:
@@ -276,7 +277,7 @@ def request_error_rate(requests: DataFrame, bucket_seconds: int = 3600) -> DataF
              F.count_if(status.between(500, 599)).alias("server_errors"))
 
 
-DECIMAL_TEXT = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL_TEXT = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)\\z"
 
 
 def latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -329,3 +330,19 @@ def sliding_rate(app: DataFrame, label: str, range_seconds: int, step_seconds: i
         .agg((F.count(F.lit(1)) / range_seconds).alias("lines_per_second")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 label, "lines_per_second")
+
+
+def error_patterns(app: DataFrame) -> DataFrame:
+    """Per logger and message pattern of error lines: lines, distinct traces, first and last time.
+
+    A pattern is the message without its trace ids and with ``#`` for every
+    number.  Lines are first counted by trace, so a pattern that most lines share
+    is no hot key.
+    """
+    pattern = F.regexp_replace(F.regexp_replace("message", " *trace_id=[A-Za-z0-9_]+", ""), "[0-9]+", "#")
+    errors = app.where(F.col("message").isNotNull() & L.severity(F.col("level")).isin("ERROR", "CRITICAL"))
+    by_trace = errors.groupBy("logger", pattern.alias("pattern"), L.trace_id(F.col("line")).alias("trace")) \
+        .agg(F.count("*").alias("lines"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    return by_trace.groupBy("logger", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count("trace").alias("traces"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

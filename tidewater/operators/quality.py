@@ -85,6 +85,17 @@ def quality_report(tests: list[DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def column_catalogue(model: str, df: DataFrame) -> DataFrame:
+    """Per column of a stored model: its ``position`` and ``type``, the model's rows and the column's NULLs, in one pass."""
+    counts = df.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_{i}")
+                                                  for i, f in enumerate(df.schema)])
+    columns = [F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
+                        F.lit(f.dataType.simpleString().upper()).alias("type"), F.col(f"_{i}").alias("null_count"))
+               for i, f in enumerate(df.schema)]
+    return counts.select("_rows", F.explode(F.array(*columns)).alias("c")).select(
+        F.lit(model).alias("model"), "c.column", "c.position", "c.type", F.col("_rows").alias("row_count"), "c.null_count")
+
+
 def error_threshold(stats: DataFrame, threshold: int = 100) -> DataFrame:
     """Per group of run statistics: ``errors`` (skipped + both parse failures) and ``alert``."""
     errors = F.col("skipped_invalid") + F.col("timestamp_failures") + F.col("value_failures")

@@ -66,10 +66,11 @@ def with_record_fields(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
     def col(name: str) -> Column:
         return F.col(c(name))
 
-    doc = col("doc")
+    doc, keys = col("doc"), ("is_valid", "id", "timestamp", "value", "type")
     df = computed_once(df.withColumn(c("doc"), J.parse(F.col(json_col))), [c("doc")])
-    df = df.withColumns({c(f"f_{k}"): J.field(doc, k)
-                         for k in ("is_valid", "id", "timestamp", "value", "type")})
+    # Records with repeated keys, NaN or very much text don't parse as a whole; their fields still do.
+    loose = F.when(doc.isNull(), F.from_json(F.col(json_col), ", ".join(f"`{k}` variant" for k in keys)))
+    df = df.withColumns({c(f"f_{k}"): F.coalesce(J.field(doc, k), loose[k]) for k in keys})
     df = df.withColumns({c(f"k_{k}"): J.kind(col(f"f_{k}")) for k in ("timestamp", "value")})
     ts, val = col("f_timestamp"), col("f_value")
     k_ts, k_val = col("k_timestamp"), col("k_value")

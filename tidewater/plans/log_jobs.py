@@ -43,6 +43,11 @@ def container_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CONTAINER_LOG_SCHEMA).parquet(out)
 
 
+def error_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Message patterns of the application's error lines, to see which errors are new or frequent."""
+    return logs.error_patterns(app_log_table(spark, root))
+
+
 def system_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """System log lines labelled with job and file name."""
     return logs.system_logs(log_lines(spark, root))

@@ -11,12 +11,13 @@ instant.
 FIRST_SHIPMENTS = """
 first_shipments AS (
     SELECT stream, byte_offset, min(collected_at) AS collected_at,
-           arg_min_null(job, (collected_at, encode(line), job, -coalesce(cardinality(docker_meta), -1)))
-               AS job,
+           arg_min_null(job, (collected_at, encode(line), job)) AS job,
            arg_min_null(docker_meta, (collected_at, encode(line), job,
-                                 -coalesce(cardinality(docker_meta), -1))) AS docker_meta,
+                                 -CAST(coalesce(cardinality(docker_meta), 0) AS BIGINT), docker_meta IS NOT NULL,
+               coalesce(CAST(list_sort(map_entries(docker_meta)) AS VARCHAR), ''))) AS docker_meta,
            arg_min_null(line, (collected_at, encode(line), job,
-                          -coalesce(cardinality(docker_meta), -1))) AS line
+                          -CAST(coalesce(cardinality(docker_meta), 0) AS BIGINT), docker_meta IS NOT NULL,
+               coalesce(CAST(list_sort(map_entries(docker_meta)) AS VARCHAR), ''))) AS line
     FROM log_lines GROUP BY stream, byte_offset
 )"""
 
@@ -25,8 +26,10 @@ JOB_SHIPMENTS = """
 job_shipments AS (
     SELECT stream, byte_offset, job, min(collected_at) AS collected_at,
            arg_min_null(docker_meta, (collected_at, encode(line),
-                                 -coalesce(cardinality(docker_meta), -1))) AS docker_meta,
-           arg_min_null(line, (collected_at, encode(line), -coalesce(cardinality(docker_meta), -1)))
+                                 -CAST(coalesce(cardinality(docker_meta), 0) AS BIGINT), docker_meta IS NOT NULL,
+               coalesce(CAST(list_sort(map_entries(docker_meta)) AS VARCHAR), ''))) AS docker_meta,
+           arg_min_null(line, (collected_at, encode(line), -CAST(coalesce(cardinality(docker_meta), 0) AS BIGINT), docker_meta IS NOT NULL,
+               coalesce(CAST(list_sort(map_entries(docker_meta)) AS VARCHAR), '')))
                AS line
     FROM log_lines GROUP BY stream, byte_offset, job
 )"""
@@ -229,7 +232,18 @@ WARNING_OR_WORSE_LOGS = "WITH sev AS (" + LOG_SEVERITY_AND_COMPONENT + """)
 SELECT stream, byte_offset, severity FROM sev WHERE severity IN ('WARNING', 'ERROR', 'CRITICAL')
 """
 
+ERROR_LINE_PATTERNS = WITH_APP + """
+, errors AS (
+    SELECT logger, ts, nullif(regexp_extract(line, 'trace_id=([A-Za-z0-9_]+)', 1), '') AS trace,
+           regexp_replace(regexp_replace(message, ' *trace_id=[A-Za-z0-9_]+', '', 'g'), '[0-9]+', '#', 'g') AS pattern
+    FROM app WHERE message IS NOT NULL AND lower(level) IN ('error', 'exception', 'critical', 'fatal')
+)
+SELECT logger, pattern, count(*) AS lines, count(DISTINCT trace) AS traces, min(ts) AS first_seen, max(ts) AS last_seen
+FROM errors GROUP BY logger, pattern
+"""
+
 ORACLES = {
+    "error_patterns": ERROR_LINE_PATTERNS,
     "app_log_ingest": PARSED_APP_LOGS,
     "log_reship_dedup": FIRST_LOG_SHIPMENTS,
     "system_log_ingest": SYSTEM_LOG_LINES,

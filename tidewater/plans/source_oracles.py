@@ -33,13 +33,32 @@ SELECT source_id,
        CASE WHEN coalesce(source_type, 'api') IN ('api', 'mock', 'database')
                 THEN coalesce(source_type, 'api')
             WHEN source_type = 'file' THEN
-                CASE json_extract_string(config_json, '$.format')
-                    WHEN 'json' THEN 'file_json' WHEN 'csv' THEN 'file_csv'
-                    WHEN 'parquet' THEN 'file_parquet' ELSE 'error' END
+                CASE WHEN NOT json_valid(config_json) OR json_type(config_json) <> 'OBJECT' THEN 'error'
+                     WHEN NOT list_contains(json_keys(config_json), 'format') THEN 'file_json'
+                     ELSE CASE json_extract_string(config_json, '$.format')
+                              WHEN 'json' THEN 'file_json' WHEN 'csv' THEN 'file_csv'
+                              WHEN 'parquet' THEN 'file_parquet' ELSE 'error' END END
             ELSE 'error' END AS reader
 FROM source_registry
 """
 
+RECORD_VERSIONS = """
+WITH deliveries AS (
+    SELECT id, raw_json, ingested_at, lag(raw_json) OVER arrival IS DISTINCT FROM raw_json AS changed
+    FROM source_records WHERE id IS NOT NULL
+    WINDOW arrival AS (PARTITION BY id ORDER BY ingested_at, encode(raw_json))
+), numbered AS (
+    SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY ingested_at, encode(raw_json) ROWS UNBOUNDED PRECEDING) AS version
+    FROM deliveries
+), versions AS (
+    SELECT id, version::INT AS version, any_value(raw_json) AS raw_json, min(ingested_at) AS valid_from, count(*) AS deliveries
+    FROM numbered GROUP BY id, version
+)
+SELECT id, version, raw_json, valid_from, lead(valid_from) OVER later AS valid_to,
+       lead(version) OVER later IS NULL AS is_current, deliveries
+FROM versions WINDOW later AS (PARTITION BY id ORDER BY version)
+"""
+
 ACTIVE_SOURCES = "SELECT source_id, name, source_type FROM source_registry WHERE is_active"
 
 ALL_SOURCE_RECORDS = "SELECT * FROM source_records"

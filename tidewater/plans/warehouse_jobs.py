@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import quality, warehouse
+from tidewater.operators import quality, sales, warehouse
 from tidewater.plans.record_jobs import DEFAULT_AS_OF, source_records
 from tidewater.session import run_folder
 from tidewater.sinks.tables import materialize_model
+from tidewater.sources.tables import read_table
 
 log = logging.getLogger("tidewater.warehouse")
 
@@ -20,6 +22,9 @@ SUMMARY_SCHEMA = ("date date, record_count bigint, type1_count bigint, type2_cou
                   "average_value double, min_value double, max_value double, "
                   "processed_at timestamp")
 
+# Schemas of the stored models, in the session's warehouse.
+MODEL_SCHEMA, EXAMPLE_SCHEMA = "tidewater_models", "my_workflow"
+
 # The declared column tests of the three warehouse models.
 ACCEPTED_TYPES = ["type1", "type2"]
 
@@ -55,7 +60,20 @@ def build_warehouse(spark: SparkSession, source: DataFrame, base: str, as_of=DEF
 def staged_data_model(spark: SparkSession, root: str) -> DataFrame:
     """The staging model stored as the catalog table ``tidewater_models.staged_data`` and read back."""
     staged = warehouse.staged_data(source_records(spark, root), DEFAULT_AS_OF)
-    return spark.table(materialize_model(staged, "tidewater_models", "staged_data", run_folder(spark, "models")))
+    return spark.table(materialize_model(staged, MODEL_SCHEMA, "staged_data"))
+
+
+def materialize_models(spark: SparkSession, root: str, schema: str = MODEL_SCHEMA, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store the warehouse's models as tables, each built from stored ones, and return a catalogue of their columns.
+
+    A rerun replaces each table as a whole once its new rows are complete.
+    """
+    staged = materialize_model(warehouse.staged_data(source_records(spark, root), as_of), schema, "staged_data")
+    summary = materialize_model(warehouse.daily_summary(spark.table(staged), as_of), schema, "summary_table")
+    orders = read_table(spark, root, "sales_orders")
+    example = materialize_model(sales.positive_values(orders, as_of), EXAMPLE_SCHEMA, "my_model")
+    return reduce(DataFrame.unionByName, [quality.column_catalogue(name, spark.table(table)) for name, table in
+                                          (("staged_data", staged), ("summary_table", summary), ("my_model", example))])
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:

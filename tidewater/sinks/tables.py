@@ -19,11 +19,36 @@ WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexist
 def write_table(df: DataFrame, table: str, mode: str = "append", fmt: str = "parquet") -> None:
     """Write ``df`` to catalog table ``table`` in ``append``, ``replace`` or ``fail`` mode.
 
-    ``fail`` raises if the table exists and leaves it unchanged.
+    ``fail`` raises if the table exists and leaves it unchanged; ``replace`` keeps
+    the old rows readable until the new ones are complete.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
-    df.write.format(fmt).mode(WRITE_MODES[mode]).saveAsTable(table)
+    if mode == "replace" and df.sparkSession.catalog.tableExists(table.replace("`", "")):
+        replace_table(df, table, fmt)
+    else:
+        df.write.format(fmt).mode(WRITE_MODES[mode]).saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a new folder beside the tables of the schema, then point ``table`` at it.
+
+    A write that dies leaves the table as it was.  Folders of earlier versions
+    stay, so that running readers can finish; clear them when none are left.
+    """
+    spark = df.sparkSession
+    *schema, name = table.replace("`", "").split(".")
+    database = spark.catalog.getDatabase(schema[-1] if schema else spark.catalog.currentDatabase())
+    location = f"{database.locationUri.rstrip('/')}/{name}-versions/{uuid.uuid4().hex}"
+    df.write.format(fmt).mode("errorifexists").save(location)
+    columns = [(f.name, f.dataType) for f in df.schema]
+    exists = spark.catalog.tableExists(table.replace("`", ""))
+    if exists and columns == [(f.name, f.dataType) for f in spark.table(table).schema]:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table.replace("`", ""), location, fmt, df.schema)
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> str:
@@ -66,7 +91,8 @@ def materialize_model(df: DataFrame, schema: str, model: str, location: str | No
                       fmt: str = "parquet") -> str:
     """Store a model's result as table ``schema.model``, replacing the previous result.
 
-    The schema (database) is created when missing, under ``location`` if given.
+    The schema (database) is created when missing, under ``location`` if given,
+    else in the warehouse.  The previous result stays readable until the new one is complete.
     """
     spark = df.sparkSession
     if location:
@@ -74,5 +100,5 @@ def materialize_model(df: DataFrame, schema: str, model: str, location: str | No
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     table = f"`{schema}`.`{model}`"
-    write_table(df, table, "replace", fmt)
+    replace_table(df, table, fmt)
     return table
