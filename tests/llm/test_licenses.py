@@ -26,6 +26,14 @@ def test_full_notices_and_notices_in_sentences(spark):
         assert found == {i: [family] for i, (family, _) in enumerate(full)}
 
 
+def test_tags_and_unlisted_licences(spark):
+    listed = [(form.format(tag), family) for family, tag in licenses.TAGS.items() for form in licenses.TAG_FORMS]
+    unlisted = ["Licensed under the EUPL 1.2.", "SPDX-License-Identifier: EUPL-1.2", "License: Zlib", "Released under the WTFPL License."]
+    docs = documents(spark, [(i, t, None, None, None) for i, t in enumerate([t for t, _ in listed] + unlisted)])
+    found = {r.doc_id: [n.family for n in r.notices] for r in licenses.find_licenses(docs, licenses.Model([])).collect()}
+    assert found == {i: [listed[i][1]] if i < len(listed) else [] for i in found}
+
+
 def test_held_out_alterations():
     import random
     import numpy as np

@@ -57,7 +57,15 @@ FULL_NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
     "proprietary": ["All rights reserved.", "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, without the prior written permission of the publisher."],
 }
-TEMPLATES = {family: notices + FULL_NOTICES[family] for family, notices in NOTICES.items()}
+#: Short names that stand in one-line tags.
+TAGS = {"agpl": "AGPL-3.0-only", "apache": "Apache-2.0", "bsd": "BSD-3-Clause", "cc-by": "CC-BY-4.0", "cc-by-nc": "CC-BY-NC-4.0",
+        "cc-by-sa": "CC-BY-SA-4.0", "cc0": "CC0-1.0", "gpl": "GPL-3.0-or-later", "lgpl": "LGPL-2.1-only", "mit": "MIT", "mpl": "MPL-2.0"}
+TAG_FORMS = ["SPDX-License-Identifier: {}", "License: {}"]
+TEMPLATES = {family: notices + FULL_NOTICES[family] + [form.format(TAGS[family]) for form in TAG_FORMS if family in TAGS]
+             for family, notices in NOTICES.items()}
+#: How notices introduce a licence by its name.
+INTRODUCTIONS = ["Licensed under the {}.", "Licensed under {}.", "Released under the {} License.",
+                 "This work is licensed under the {}, version {}.", *TAG_FORMS]
 FAMILIES = [*NOTICES, UNKNOWN]
 #: Words one of which every notice has; a paragraph without any can't be one.
 MARKS = ["agpl", "apache", "bsd", "cc", "cc0", "commons", "copyright", "gnu", "gpl", "lgpl", "licence", "licensed",
@@ -97,6 +105,13 @@ def surroundings(rng: random.Random, most: int) -> list[str]:
             for _ in range(rng.randint(0, most))]
 
 
+def unlisted(rng: random.Random) -> str:
+    """A notice that names a licence of no known family."""
+    name = "".join(rng.choices("ABCDEFGHIJKLMNOPRSTUVWXYZ", k=rng.randint(3, 5)))
+    version = f"{rng.randint(1, 4)}.{rng.randint(0, 2)}"
+    return rng.choice(INTRODUCTIONS).format(name + rng.choice(["", f" {version}", f"-{version}", " Public License"]), version)
+
+
 def altered(notice: str, rng: random.Random) -> str:
     """A notice as found in the wild: words lost, words around it."""
     words = [w for w in notice.split() if rng.random() > 0.08]
@@ -119,6 +134,7 @@ class Model:
         rows += [(" ".join(rng.choices(MARKS, k=1) + ["".join(rng.choices("aeilnorst", k=4)) for _ in range(8)]),
                   len(NOTICES)) for _ in range(400)]
         rows += [(" ".join([rng.choice(MARKS), *surroundings(rng, 40)]), len(NOTICES)) for _ in range(400)]
+        rows += [(unlisted(rng), len(NOTICES)) for _ in range(800)]
         near, templates = known_grams(), [grams(n) for notices in TEMPLATES.values() for n in notices]
         rows += [(p, len(NOTICES)) for p in ordinary if not resembles_notice(p, near, templates)]
         rng.shuffle(rows)
