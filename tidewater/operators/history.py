@@ -1,7 +1,7 @@
 """Every version of a record with the time it was valid.
 
-Batches of deliveries are kept as they came, each in a partition of its own that
-a repeated batch replaces.  Versions follow from all deliveries of an id in order
+Batches of deliveries are appended as they came; a batch that was applied twice
+counts once.  Versions follow from all deliveries of an id in order
 of arrival, so a late delivery splits the version that held at its time, and the
 history is the same however the batches are split into runs.
 """
@@ -17,12 +17,11 @@ DELIVERIES = "id bigint, raw_json string, ingested_at timestamp, copies bigint,
 def apply_batches(deliveries: DataFrame, folder: str) -> None:
     """Add whole batches of ``id, raw_json, ingested_at, batch_id`` to the history in ``folder``.
 
-    Copies that arrived together become one row.  Batches applied before are
-    replaced by themselves; others aren't read or written.
+    Copies that arrived together become one row.  What was applied before is
+    neither read nor written.
     """
     deliveries.where("id IS NOT NULL").groupBy("id", "raw_json", "ingested_at", "batch_id") \
-        .agg(F.count("*").alias("copies")).hint("rebalance", "batch_id") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder)
+        .agg(F.count("*").alias("copies")).write.mode("append").parquet(folder)
 
 
 def versions(deliveries: DataFrame) -> DataFrame:
@@ -43,4 +42,5 @@ def versions(deliveries: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history that the batches applied to ``folder`` give."""
-    return versions(spark.read.schema(DELIVERIES).parquet(folder))
+    applied = spark.read.schema(DELIVERIES).parquet(folder).repartition("id")
+    return versions(applied.groupBy("id", "raw_json", "ingested_at", "batch_id").agg(F.max("copies").alias("copies")))
