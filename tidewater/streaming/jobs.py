@@ -6,8 +6,9 @@ first unprocessed file and never reprocesses a committed micro-batch.
 
 * Stateless jobs (record ETL) append to a Parquet file sink, which is
   exactly-once with its checkpoint.
-* Log ingest appends every shipped line; reads keep one copy of each file
-  position, so neither late lines nor late copies can be lost or doubled.
+* Log ingest and the current-state merge keep one row for each key in merged
+  runs (``sinks.runs``), so neither late lines nor late copies can be lost or
+  doubled, and a small batch rewrites little.
 * The running daily summary writes the partial
   aggregate of each micro-batch to a folder named by its batch id inside
   ``foreachBatch``.  A replayed batch overwrites its own folder, so the
@@ -21,13 +22,14 @@ first unprocessed file and never reprocesses a committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import logs, records, warehouse
 from tidewater.schemas import TRANSFORMED_RECORDS
+from tidewater.sinks.runs import add_run, read_runs
 
 APP_LOG_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()),
@@ -83,20 +85,20 @@ def app_log_stream(lines: DataFrame) -> DataFrame:
 
 def start_app_log_ingest(lines: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = "10 seconds") -> StreamingQuery:
-    """Append every shipped application line to ``target``, copies included.
+    """Keep the application log table at ``target`` current: one row for each file position.
 
     Lines can arrive and be shipped again at any delay, so copies are told apart
-    by ``read_app_logs`` and not by state that has to be given up at some time.
+    by the table's runs and not by state that has to be given up at some time.
     """
-    writer = app_log_stream(lines).writeStream.format("parquet") \
-        .option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = app_log_stream(lines).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda b, i: add_run(b, i, target, logs.first_shipments))
     return _start(writer, available_now, interval)
 
 
 def read_app_logs(spark: SparkSession, target: str) -> DataFrame:
     """The application log table: one row for each file position, its first shipment."""
     schema = T.StructType([*APP_LOG_SCHEMA.fields, T.StructField("collected_at", T.TimestampType())])
-    return logs.first_shipments(_read(spark, schema, target)).select(*logs.APP_COLUMNS)
+    return read_runs(spark, target, schema, logs.first_shipments).select(*logs.APP_COLUMNS)
 
 
 def live_log_counts(spark: SparkSession, target: str, bucket_seconds: int = 3600) -> DataFrame:
@@ -165,10 +167,15 @@ def daily_summary_view(spark: SparkSession, partials: str) -> DataFrame:
 # ---- incremental warehouse --------------------------------------------------------------
 
 STAGED_WITH_DAY = ("id bigint, timestamp timestamp_ntz, value double, type string, "
-                   "category string, processed_at timestamp, day date, batch_id bigint")
+                   "category string, processed_at timestamp, day string, batch_id bigint")
 SUMMARY_WITH_DAY = ("record_count bigint, type1_count bigint, type2_count bigint, "
                     "average_value double, min_value double, max_value double, "
-                    "processed_at timestamp, day date")
+                    "processed_at timestamp, day string")
+
+
+def _day(date: Column) -> Column:
+    """The partition of a date; rows without one have their own, so that days join by plain equality."""
+    return F.coalesce(date.cast("string"), F.lit("none"))
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, staged_path: str, summary_path: str,
@@ -180,7 +187,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, staged_path: str, summary_pat
     """
     spark = batch.sparkSession
     staged = warehouse.staged_data(batch, as_of) \
-        .withColumn("day", F.to_date("timestamp")).withColumn("batch_id", F.lit(batch_id))
+        .withColumn("day", _day(F.to_date("timestamp"))).withColumn("batch_id", F.lit(batch_id))
     staged.hint("rebalance", "day").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day", "batch_id").parquet(staged_path)
@@ -188,9 +195,9 @@ def refresh_batch(batch: DataFrame, batch_id: int, staged_path: str, summary_pat
     touched = spark.read.schema(STAGED_WITH_DAY).parquet(staged_path) \
         .where(F.col("batch_id") == batch_id).select("day").distinct()
     everything = spark.read.schema(STAGED_WITH_DAY).parquet(staged_path)
-    affected = everything.join(touched, everything["day"].eqNullSafe(touched["day"]), "left_semi")
+    affected = everything.join(touched, "day", "left_semi")
     summary = warehouse.daily_summary(affected.drop("day"), as_of) \
-        .withColumnRenamed("date", "day")
+        .withColumn("day", _day(F.col("date"))).drop("date")
     summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day").parquet(summary_path)
 
@@ -206,54 +213,23 @@ def start_incremental_refresh(records_stream: DataFrame, staged_path: str, summa
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return _read(spark, SUMMARY_WITH_DAY, summary_path).select(
-        F.col("day").alias("date"), "record_count", "type1_count", "type2_count",
+        F.col("day").try_cast("date").alias("date"), "record_count", "type1_count", "type2_count",
         "average_value", "min_value", "max_value", "processed_at")
 
 
 # ---- current-state merge ----------------------------------------------------------------
 
-CURRENT_SCHEMA = ("id bigint, raw_json string, source_id bigint, batch_id bigint, "
-                  "ingested_at timestamp, bucket int")
-
-
-def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
-    """Upsert one micro-batch into the current-state table at ``target``.
-
-    The table is partitioned into hash buckets of the id; only buckets the
-    batch touches are read, merged (latest version per id) and rewritten.
-    The merged rows are checkpointed before the write, so the rewrite does not
-    read the files it replaces.  Merging takes a maximum, so replaying a batch
-    leaves the table unchanged.
-    """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    # Reduced once and kept for this batch: its buckets and its rows are both needed.
-    incoming = records.latest_versions(batch).withColumn("bucket", bucket).persist()
-    if _exists(spark, target):
-        touched = incoming.select("bucket").distinct()
-        current = spark.read.schema(CURRENT_SCHEMA).parquet(target)
-        current = current.join(touched, "bucket", "left_semi").drop("bucket")
-        merged = records.latest_versions(current.unionByName(incoming.drop("bucket"))) \
-            .withColumn("bucket", bucket)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    merged.hint("rebalance", "bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
-    incoming.unpersist()
+CURRENT_SCHEMA = "id bigint, raw_json string, source_id bigint, batch_id bigint, ingested_at timestamp"
 
 
 def start_current_state_merge(records_stream: DataFrame, target: str, checkpoint: str,
-                              buckets: int = 64, available_now: bool = True,
-                              interval: str | None = None) -> StreamingQuery:
-    """Merge landing batches into the current-state table as they arrive."""
-    from tidewater.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(records_stream.sparkSession)
+                              available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Merge landing batches into the current-state table as they arrive: the latest version of every id."""
     writer = records_stream.select("id", "raw_json", "source_id", "batch_id", "ingested_at") \
         .writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda b, i: merge_batch(b, target, buckets))
+        .foreachBatch(lambda b, i: add_run(b, i, target, records.latest_versions))
     return _start(writer, available_now, interval)
 
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
-    return _read(spark, CURRENT_SCHEMA, target).drop("bucket")
+    return read_runs(spark, target, CURRENT_SCHEMA, records.latest_versions)
