@@ -151,6 +151,19 @@ def test_objects_round_trip(spark, tmp_path):
     assert len(files) == len(valid)
 
 
+def test_many_objects_of_one_folder_are_read_in_small_parts(spark, tmp_path, monkeypatch):
+    from tidewater.sources import objects
+    monkeypatch.setattr(objects, "READ_BYTES", 100)
+    monkeypatch.setattr(objects, "LISTED_NAMES", 7)
+    want = {f"flat-{i:03d}": b"x" * (i % 60) for i in range(300)}
+    for name, data in want.items():
+        (tmp_path / name).write_bytes(data)
+    listed = list_objects(spark, str(tmp_path))
+    read = read_objects(listed, str(tmp_path), partitions=5)
+    assert {r.object_key: bytes(r.content) for r in read.collect()} == want and listed.count() == 300
+    assert read.select(F.spark_partition_id()).distinct().count() == 5
+
+
 def test_key_validation(spark):
     keys = ["a/b", "", "/a", "a/../b", "..", "a/..", "a/..b", "..a/b"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
