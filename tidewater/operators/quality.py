@@ -51,32 +51,27 @@ def check_relationships(children: dict[str, tuple[DataFrame, str]], parent: Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def _test_row(model: str, column: str, check: str, failures) -> DataFrame:
-    return failures.select(F.lit(model).alias("model"), F.lit(column).alias("column"),
-                           F.lit(check).alias("check"),
-                           F.col("failures").cast("long").alias("failures"))
-
-
 def column_tests(model: str, df: DataFrame, unique: list[str] = (), not_null: list[str] = (),
-                 accepted: dict[str, list[str]] | None = None) -> list[DataFrame]:
-    """One failure-count row per declared test of one model.
+                 accepted: dict[str, list[str]] | None = None) -> DataFrame:
+    """One failure-count row per declared test of one model, all from one scan.
 
-    All ``not_null`` tests share one aggregate pass; each ``unique`` and
-    ``accepted_values`` test is one grouped count.
+    The rows are counted once by column and value; a column that is only tested
+    for NULL has a single other value, so it adds next to nothing to the shuffle.
     """
-    rows = []
-    if not_null:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-        each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("failures")) for c in not_null]))
-        rows.append(counts.select(each.alias("test")).select(
-            F.lit(model).alias("model"), "test.column", F.lit("not_null").alias("check"), "test.failures"))
-    for c in unique:
-        failing = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_test_row(model, c, "unique", failing))
-    for c, values in (accepted or {}).items():
-        failing = check_accepted_values(df, c, values).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_test_row(model, c, "accepted_values", failing))
-    return rows
+    accepted = accepted or {}
+    values = {c: F.when(F.col(c).isNotNull(), "") for c in not_null}
+    values.update({c: F.col(c).cast("string") for c in [*unique, *accepted]})
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("value")) for c, v in values.items()]))
+    counts = df.select(each.alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("rows"))
+    value, rows = F.col("value"), F.col("rows")
+    failing = [(c, "not_null", F.coalesce(F.sum(F.when((F.col("column") == c) & value.isNull(), rows)), F.lit(0)))
+               for c in not_null]
+    failing += [(c, "unique", F.count_if((F.col("column") == c) & value.isNotNull() & (rows > 1))) for c in unique]
+    failing += [(c, "accepted_values", F.count_if((F.col("column") == c) & ~value.isin(*known)))
+                for c, known in accepted.items()]
+    tests = counts.agg(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(check).alias("check"), n.alias("failures"))
+                                 for c, check, n in failing]).alias("tests"))
+    return tests.select(F.lit(model).alias("model"), F.inline("tests"))
 
 
 def quality_report(tests: list[DataFrame]) -> DataFrame:

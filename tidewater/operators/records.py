@@ -129,19 +129,20 @@ def transform_records(df: DataFrame, as_of=None, json_col: str = "raw_json") ->
     return fields.where(F.col("_r_keep")).select(*transformed_columns(as_of_literal(as_of)))
 
 
-def record_checks(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
+def record_checks(df: DataFrame, json_col: str = "raw_json", more: tuple[Column, ...] = ()) -> DataFrame:
     """The input rows with per-record flags for run statistics and quarantine.
 
     Adds ``_rec_id`` (JSON integer id), ``_keep`` (passes the validity rule),
     ``_ts_failed`` and ``_value_failed`` (key present but not converted) and
-    ``_date`` (parsed wall-clock date).
+    ``_date`` (parsed wall-clock date).  ``more`` adds columns made from
+    ``with_record_fields``, so that the JSON is parsed once for both.
     """
     fields = with_record_fields(df, json_col)
     return fields.select(*df.columns,
                          F.col("_r_id").alias("_rec_id"), F.col("_r_keep").alias("_keep"),
                          F.col("_r_ts_failed").alias("_ts_failed"),
                          F.col("_r_value_failed").alias("_value_failed"),
-                         F.col("_r_date").alias("_date"))
+                         F.col("_r_date").alias("_date"), *more)
 
 
 def run_stats(checks: DataFrame, *group_by: str) -> DataFrame:

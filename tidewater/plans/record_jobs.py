@@ -119,16 +119,17 @@ def quarantine_split(records_df: DataFrame, clean_path: str, quarantine_path: st
     """Write clean records (transformed) and quarantined records with their first failed check.
 
     Both outputs come from one flagged, checkpointed pass over the input, so
-    clean plus quarantined rows equal the input rows.
+    clean plus quarantined rows equal the input rows.  The checkpoint holds a
+    row either as it came or transformed, so each record is parsed once.
     """
+    record = F.struct(*records.transformed_columns(records.as_of_literal(as_of))).alias("_record")
     checks = records.quarantine_reason(
-        records.record_checks(records_df.select("raw_json", "ingested_at")))
-    checks = checks.checkpoint(eager=True)
-    checks.where(F.col("reason").isNotNull()) \
-        .select(F.col("_rec_id").alias("id"), "raw_json", "ingested_at", "reason") \
-        .write.mode("overwrite").parquet(quarantine_path)
-    clean = checks.where(F.col("reason").isNull()).select("raw_json")
-    records.transform_records(clean, as_of).write.mode("overwrite").parquet(clean_path)
+        records.record_checks(records_df.select("raw_json", "ingested_at"), more=(record,)))
+    failed = F.col("reason").isNotNull()
+    slim = checks.select("reason", "ingested_at", F.col("_rec_id").alias("id"), F.when(failed, F.col("raw_json")).alias("raw_json"),
+                         F.when(~failed, F.col("_record")).alias("_record")).checkpoint(eager=True)
+    slim.where(failed).select("id", "raw_json", "ingested_at", "reason").write.mode("overwrite").parquet(quarantine_path)
+    slim.where(~failed).select("_record.*").write.mode("overwrite").parquet(clean_path)
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:

@@ -31,13 +31,11 @@ ACCEPTED_TYPES = ["type1", "type2"]
 
 def declared_tests(source: DataFrame, staged: DataFrame, summary: DataFrame) -> DataFrame:
     """The ten declared tests: failures per model, column and check."""
-    tests = (
-        quality.column_tests("source", source, unique=["id"], not_null=["id"])
-        + quality.column_tests("staged_data", staged, unique=["id"],
-                               not_null=["id", "timestamp", "processed_at"],
-                               accepted={"type": ACCEPTED_TYPES})
-        + quality.column_tests("summary_table", summary, unique=["date"],
-                               not_null=["date", "record_count"]))
+    tests = [
+        quality.column_tests("source", source, unique=["id"], not_null=["id"]),
+        quality.column_tests("staged_data", staged, unique=["id"], not_null=["id", "timestamp", "processed_at"],
+                             accepted={"type": ACCEPTED_TYPES}),
+        quality.column_tests("summary_table", summary, unique=["date"], not_null=["date", "record_count"])]
     return quality.quality_report(tests)
 
 
