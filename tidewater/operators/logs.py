@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import jsonfields as J
@@ -346,3 +346,36 @@ def error_patterns(app: DataFrame) -> DataFrame:
     return by_trace.groupBy("logger", "pattern").agg(
         F.sum("lines").alias("lines"), F.count("trace").alias("traces"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+RUN_FINISHED = "Workflow run finished"
+#: Lines of a stream are numbered by runs in parts of so many bytes, so that a long stream is no single task.
+RUN_PART_BYTES = 16 << 20
+
+
+def workflow_runs(log_lines: DataFrame) -> DataFrame:
+    """Per stream, workflow and run: when it started and ended, whether it finished, its lines and errors.
+
+    A run's lines reach up to and including the one that says it finished, in
+    the order of the file.  Each part of a stream is first reduced to one row for
+    every run in it; a run's number then follows from the runs finished before.
+    """
+    lines = first_shipments(log_lines.where(F.col("job") == APP_JOB).select(*KEY, "collected_at", "line"))
+    parsed = parse_json_line(lines, text_keys=("workflow",)).select(
+        *KEY, "workflow", "ts", L.severity(F.col("level")).isin("ERROR", "CRITICAL").alias("is_error"),
+        F.coalesce(F.col("message").startswith(RUN_FINISHED), F.lit(False)).cast("long").alias("finished"))
+    parsed = computed_once(parsed, [c for c in parsed.columns if c not in KEY]).where(F.col("workflow").isNotNull())
+
+    def run_number(w: Window) -> Column:
+        return F.coalesce(F.sum("finished").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+
+    part = F.floor(F.col("byte_offset") / RUN_PART_BYTES)
+    in_part = Window.partitionBy("stream", "workflow", "part").orderBy("byte_offset")
+    pieces = parsed.withColumn("part", part).withColumn("piece", run_number(in_part)) \
+        .groupBy("stream", "workflow", "part", "piece").agg(
+            F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.sum("finished").alias("finished"),
+            F.count(F.lit(1)).alias("lines"), F.count_if("is_error").alias("errors"))
+    in_stream = Window.partitionBy("stream", "workflow").orderBy("part", "piece")
+    return pieces.withColumn("run", run_number(in_stream)).groupBy("stream", "workflow", "run").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), (F.sum("finished") > 0).alias("finished"),
+        F.sum("lines").alias("lines"), F.sum("errors").alias("errors"))

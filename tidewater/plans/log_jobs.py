@@ -48,6 +48,11 @@ def error_patterns(spark: SparkSession, root: str) -> DataFrame:
     return logs.error_patterns(app_log_table(spark, root))
 
 
+def workflow_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of every workflow as its log lines tell it: start, end, outcome and errors."""
+    return logs.workflow_runs(log_lines(spark, root))
+
+
 def system_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """System log lines labelled with job and file name."""
     return logs.system_logs(log_lines(spark, root))
