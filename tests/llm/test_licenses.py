@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import textwrap
+
 from texts import documents, odd_documents
 from tidewater.llm import licenses
 
@@ -34,6 +36,32 @@ def test_tags_and_unlisted_licences(spark):
     assert found == {i: [listed[i][1]] if i < len(listed) else [] for i in found}
 
 
+def test_wrapped_headers_are_one_notice(spark):
+    apache = ["Copyright 2020 The Example Authors", *licenses.FULL_NOTICES["apache"][0].replace(" http", "\nhttp")
+              .replace(" Unless", "\nUnless").split("\n")]
+    gpl = [licenses.FULL_NOTICES["gpl"][0], "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+           "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public "
+           "License for more details."]
+    headers = [("apache", apache), ("gpl", gpl)]
+    headers += [(family, notices) for family, notices in licenses.FULL_NOTICES.items() if family != "proprietary"]
+    cases = []
+    for family, paragraphs in headers:
+        for mark in ("", "# ", " * "):
+            lines = [textwrap.fill(p, 76, initial_indent=mark, subsequent_indent=mark) for p in paragraphs]
+            cases.append((family, f"\n{mark}\n".join(lines) + "\n\nimport os\nprint(os.name)\n"))
+    docs = documents(spark, [(i, text, None, None, None) for i, (_, text) in enumerate(cases)])
+    found = {r.doc_id: [n.family for n in r.notices] for r in licenses.find_licenses(docs, licenses.Model([])).collect()}
+    assert found == {i: [family] for i, (family, _) in enumerate(cases)}
+
+
+def test_very_long_paragraph(spark):
+    """Paragraphs of 600,000 words are read whole, and a notice between them is found."""
+    text = "word and other " * 200_000
+    docs = documents(spark, [(0, text, None, None, None), (1, text + "\n\nReleased under the MIT License.\n\n" + text, None, None, None)])
+    found = {r.doc_id: [n.family for n in r.notices] for r in licenses.find_licenses(docs, licenses.Model([])).collect()}
+    assert found == {0: [], 1: ["mit"]}
+
+
 def test_held_out_alterations():
     import random
     import numpy as np

@@ -71,6 +71,11 @@ FAMILIES = [*NOTICES, UNKNOWN]
 MARKS = ["agpl", "apache", "bsd", "cc", "cc0", "commons", "copyright", "gnu", "gpl", "lgpl", "licence", "licensed",
          "license", "mit", "mozilla", "mpl", "permission", "permitted", "redistribute", "redistribution", "reserved"]
 MARKED = rf"(?i)\b(?:{'|'.join(MARKS)})\b"
+#: Where paragraphs end: at a line break after a sentence or a short line, or before a line without words.  Other lines
+#: are wrapped, and go on in the next one.
+PARAGRAPH_END = r"(?<=[.!?][ \t\r]{0,3})\n|(?<![^\n]{40})\n|\n(?=[^A-Za-z0-9\n]*(?:\n|\z))"
+#: Notices of one family that are at most so many paragraphs apart are parts of one.
+PARTS_APART = 4
 #: Ordinary paragraphs with a mark that the model is fitted on, at most.
 ORDINARY_PARAGRAPHS = 2000
 LEAST_CHANCE = 0.5
@@ -214,22 +219,29 @@ def classified(paragraph: Column, model: Model) -> Column:
 
 def fit(docs: DataFrame, text: str = "text") -> Model:
     """Fit on the known notices and on up to ORDINARY_PARAGRAPHS paragraphs of ``docs`` that merely hold a mark."""
-    marked = docs.select(F.explode(F.filter(F.split(text, r"\n+"), lambda p: p.rlike(MARKED))).alias("p")).distinct()
+    marked = docs.select(F.explode(F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(MARKED))).alias("p")).distinct()
     return Model([r.p for r in marked.orderBy(F.xxhash64("p"), "p").limit(ORDINARY_PARAGRAPHS).collect()])
 
 
 def find_licenses(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``notices``: (paragraph, family, score) of every paragraph that is a licence notice.
 
-    Paragraphs count from 0 and end at line breaks.  A text that is NULL, empty
-    or holds no notice has an empty array.
+    Paragraphs count from 0; lines that are wrapped belong to one.  A notice of
+    several paragraphs is named once, at its first.  A text that is NULL, empty
+    or holds no notice has an empty array.  A column ``notices`` is replaced.
     """
-    paragraphs = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"),
+    paragraphs = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), PARAGRAPH_END),
                              lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
     marked = F.filter(paragraphs, lambda p: p["text"].rlike(MARKED))
     found = F.transform(marked, lambda p: let(classified(p["text"], model), lambda c: F.struct(
         p["paragraph"].alias("paragraph"), c["family"].alias("family"), c["score"].alias("score"))))
-    return docs.withColumn("notices", F.filter(found, lambda n: n["family"] != UNKNOWN))
+
+    def begins(notices: Column, notice: Column, place: Column) -> Column:
+        before = F.get(notices, place - 1)
+        return (place == 0) | (before["family"] != notice["family"]) | (notice["paragraph"] - before["paragraph"] > PARTS_APART)
+
+    known = F.filter(found, lambda n: n["family"] != UNKNOWN)
+    return docs.withColumn("notices", let(known, lambda all_: F.filter(all_, lambda n, i: begins(all_, n, i))))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
