@@ -73,7 +73,7 @@ MARKS = ["agpl", "apache", "bsd", "cc", "cc0", "commons", "copyright", "gnu", "g
 MARKED = rf"(?i)\b(?:{'|'.join(MARKS)})\b"
 #: Where paragraphs end: at a line break after a sentence or a short line, or before a line without words.  Other lines
 #: are wrapped, and go on in the next one.
-PARAGRAPH_END = r"(?<=[.!?][ \t\r]{0,3})\n|(?<![^\n]{40})\n|\n(?=[^A-Za-z0-9\n]*(?:\n|\z))"
+PARAGRAPH_END = r"\n(?:(?<=[.!?][ \t\r]{0,3}\n)|(?<![^\n]{40}\n)|(?=[^A-Za-z0-9\n]*(?:\n|\z)))"
 #: Notices of one family that are at most so many paragraphs apart are parts of one.
 PARTS_APART = 4
 #: Ordinary paragraphs with a mark that the model is fitted on, at most.
