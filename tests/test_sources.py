@@ -198,6 +198,19 @@ def test_http_fetch_retries_and_failures(spark):
     assert out[3].status_code is None and out[3].attempts == 3 and "TimeoutError" in out[3].error
 
 
+def test_a_task_holds_few_responses(spark):
+    # A made-up transport whose long bodies begin with the pages that its process holds.
+    def transport(request, timeout):
+        with open("/proc/self/statm") as held:
+            return 200, held.read().split()[1].ljust(4_000_000)
+
+    requests = spark.range(60).select(F.col("id").alias("fetch_id"), F.lit("https://example.invalid").alias("url"))
+    got = http.fetch(requests, transport, partitions=1).select("fetch_id", F.substring("body", 1, 20), F.length("body")).collect()
+    assert sorted((r[0], r[2]) for r in got) == [(i, 4_000_000) for i in range(60)]
+    pages = [int(r[1]) for r in got]
+    assert (max(pages) - min(pages)) * os.sysconf("SC_PAGE_SIZE") < 100_000_000
+
+
 def test_source_dispatch(spark):
     rows = [(1, "api", "{}"), (2, None, "{}"), (3, "file", '{"format": "csv"}'),
             (4, "file", '{"format": "parquet"}'), (5, "file", '{"format": "json"}'),

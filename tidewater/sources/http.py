@@ -18,7 +18,7 @@ import time
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +33,9 @@ RESPONSE_FIELDS = [
     T.StructField("attempts", T.IntegerType()),
     T.StructField("error", T.StringType()),
 ]
+ANSWER_TYPES = [pa.int32(), pa.string(), pa.int32(), pa.string()]
+#: A task passes responses on once their bodies hold so many characters.
+HELD_CHARACTERS = 4_000_000
 
 
 def urllib_transport(request: dict, timeout: float) -> tuple[int, str]:
@@ -61,15 +64,17 @@ def fetch(requests: DataFrame, transport: Transport | None = None, retries: int
     A request is retried up to ``retries`` more times, ``delay_seconds`` apart
     (doubling), after a connection failure or a status in ``retry_statuses``.
     The last outcome is kept: a status and body, or NULL status and ``error``.
+    A task holds few responses at a time, however many requests it makes.
     """
     send = transport or urllib_transport
     schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
     map_columns = [f.name for f in requests.schema.fields if isinstance(f.dataType, T.MapType)]
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            statuses, bodies, attempts, errors = [], [], [], []
-            for request in batch.to_dict("records"):
+            answers, held, first = [], 0, 0
+            for row in range(batch.num_rows):
+                request = batch.slice(row, 1).to_pylist()[0]
                 for name in map_columns:
                     value = request.get(name)
                     request[name] = dict(value) if value is not None else None
@@ -88,19 +93,15 @@ def fetch(requests: DataFrame, transport: Transport | None = None, retries: int
                         break
                     time.sleep(wait)
                     wait *= 2
-                statuses.append(status)
-                bodies.append(body)
-                attempts.append(tries)
-                errors.append(error)
-            out = batch.copy()
-            out["status_code"] = pd.array(statuses, dtype="Int32")
-            out["body"] = bodies
-            out["attempts"] = pd.array(attempts, dtype="Int32")
-            out["error"] = errors
-            yield out
+                answers.append((status, body, tries, error))
+                held += len(body or "")
+                if held >= HELD_CHARACTERS or row + 1 == batch.num_rows:
+                    columns = [pa.array(column, kind) for column, kind in zip(zip(*answers), ANSWER_TYPES)]
+                    yield pa.RecordBatch.from_arrays(batch.slice(first, len(answers)).columns + columns, names=schema.names)
+                    answers, held, first = [], 0, row + 1
 
     source = requests if partitions is None else requests.repartition(partitions)
-    return source.mapInPandas(call, schema)
+    return source.mapInArrow(call, schema)
 
 
 def request_table(df: DataFrame, keys: list[str]) -> DataFrame:
