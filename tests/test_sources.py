@@ -6,6 +6,7 @@ import codecs
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ import pyref
 from compare import diff
 from tidewater.operators import envelopes
 from tidewater.plans import source_jobs
-from tidewater.sources import delimited, dispatch, http
+from tidewater.sources import delimited, dispatch, http, objects
 from tidewater.sources.objects import (decode_text, list_objects, read_objects, valid_key,
                                        write_objects)
 from tidewater.sources.tables import read_table
@@ -123,6 +124,15 @@ def test_decode_follows_python_codecs(spark):
     assert got == [python(d, n) for d, n in samples]
 
 
+def test_decoded_texts_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(objects, "DECODED_BYTES", 40)
+    texts = [f"text {i}" if i % 4 else None for i in range(50)]
+    contents = pa.array([t and t.encode("utf-16") for t in texts], pa.binary())
+    parts = list(objects._python_decode.func(iter([(contents, pa.array(["utf-16"] * 50))])))
+    assert [t for part in parts for t in part.to_pylist()] == texts
+    assert len(parts) > 5
+
+
 def test_objects_round_trip(spark, tmp_path):
     # Made-up objects: nested keys, names starting with "_" and ".", blanks, zero bytes.
     objects = [("landing/json/a.json", b'[{"id": 1}]'), ("landing/json/_empty.json", b""),
