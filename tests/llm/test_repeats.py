@@ -52,6 +52,13 @@ def test_long_texts_come_in_parts(spark, tmp_path, monkeypatch):
     check(spark, passages(), tmp_path)
 
 
+def test_ranges_follow_the_size_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 5000)
+    texts = spark.createDataFrame([r[:2] for r in passages()], "id long, text string")
+    assert repeats.range_bounds(texts, 8)[0] == -(-sum(len(r[1].encode()) for r in passages()) // 5000) > 8
+    check(spark, passages(), tmp_path)
+
+
 def test_few_rows(spark, tmp_path):
     check(spark, [], tmp_path)
     again = documents(spark, [(1, "same text " * 9, None, None, None)] * 2)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import suffixes
 from tidewater.llm.groups import require_one_text, stored
-from tidewater.llm.ragged import BYTE_KEYS, CHUNK_BYTES, mix, ragged, text_chunks
+from tidewater.llm.ragged import BYTE_KEYS, mix, ragged, text_chunks
 from tidewater.sources.tables import read_table
 
 LENGTH = 100
@@ -29,8 +29,14 @@ GRAM = 28
 #: Grams that start within one window.
 STARTS = LENGTH - GRAM + 1
 PLACE_BITS = np.uint64(28)
-#: Suffixes that a task sorts at a time, and suffixes that are taken apart at a time.
-RUN_KEYS, OPEN_KEYS = 200_000, 10_000
+#: Bytes of text that are hashed at a time: every byte takes about 100 bytes of memory meanwhile.
+CHUNK_BYTES = 250_000
+#: Suffixes that a task sorts at a time.
+RUN_KEYS = 100_000
+#: Suffixes that wait until they are taken apart together, and the most of one gram.
+APART_KEYS, OPEN_KEYS = 2_000, 10_000
+#: Bytes of text whose suffixes make up a range, as a task holds the suffixes of its range.
+RANGE_BYTES = 8_000_000
 #: Sampled suffixes per range, from which the ranges' bounds are chosen.
 SAMPLED = 50
 FOUND = "window long, id long, at long, n long"
@@ -121,19 +127,24 @@ def found(ids: np.ndarray, at: np.ndarray, n: np.ndarray, window: np.ndarray | N
 def sampled_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The middle suffix of every text."""
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column("text")):
+        for _, _, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
             for keys, owner, _ in sparse_suffixes(data, offsets):
                 texts, first, count = np.unique(owner, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": pa.array([k.tobytes() for k in keys[first + count // 2]], pa.binary())})
 
 
-def sorted_run(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sort suffixes and cut them at ``bounds``; of equal ones only the earliest stays, the others are repeats.
+def sorted_run(waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of ``waiting`` and cut them at ``bounds``; of equal ones only the earliest stays, the others are repeats.
+
+    Empties ``waiting``, so that the suffixes are held once, and twice while they are put in order.
 
     Equal suffixes of one place come from rows that repeat a text and count as one.
     """
+    keys, ids, at = map(np.concatenate, zip(*waiting))
+    waiting.clear()
     order = np.lexsort((at, ids))
-    order = order[np.argsort(suffixes.as_strings(keys[order]), kind="stable")]
+    keys, ids, at = keys[order], ids[order], at[order]
+    order = np.argsort(suffixes.as_strings(keys), kind="stable")
     keys, ids, at = keys[order], ids[order], at[order]
     again = suffixes.common_prefixes(keys) == suffixes.WIDTH
     moved = np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] != at[:-1])])
@@ -158,15 +169,15 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterat
     waiting, total = [], 0
     for batch in batches:
         ids = batch.column("id").to_numpy()
-        for first, _, data, offsets in text_chunks(batch.column("text")):
+        for first, _, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
             for keys, owner, at in sparse_suffixes(data, offsets):
                 waiting.append((keys, ids[first + owner], at))
                 total += len(keys)
                 if total >= RUN_KEYS:
-                    yield from sorted_run(*map(np.concatenate, zip(*waiting)), bounds)
-                    waiting, total = [], 0
+                    yield from sorted_run(waiting, bounds)
+                    total = 0
     if total:
-        yield from sorted_run(*map(np.concatenate, zip(*waiting)), bounds)
+        yield from sorted_run(waiting, bounds)
 
 
 def taken_apart(entries: list[tuple[bytes, int, int, bool]]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +228,7 @@ def repeats_in_range(runs: list[Iterator[suffixes.Entry]], cut: set[bytes]) -> I
             whole = False
             close()
         group.append((key, owner, place))
-        if len(entries) >= OPEN_KEYS:
+        if len(entries) >= APART_KEYS:
             yield from taken_apart(entries)
             entries.clear()
         if len(again) >= OPEN_KEYS:
@@ -245,19 +256,24 @@ def merged_ranges(batches: Iterator[pa.RecordBatch], cut: set[bytes]) -> Iterato
     yield from repeats_in_range(runs, cut)
 
 
-def range_bounds(plain: DataFrame, ranges: int) -> np.ndarray:
-    """Keys that cut the suffixes into about equal ranges, from a sample of at most 2 * SAMPLED texts per range."""
-    wanted, texts = SAMPLED * ranges, plain.count()
+def range_bounds(plain: DataFrame, least: int) -> tuple[int, np.ndarray]:
+    """How many ranges the suffixes need, ``least`` or more, and keys that cut them into about equal ones.
+
+    The keys come from a sample of at most 2 * SAMPLED texts per range.
+    """
+    texts, size = plain.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ranges = max(least, -(-size // RANGE_BYTES))
+    wanted = SAMPLED * ranges
     sample = plain.sample(min(1.0, wanted / max(1, texts)), seed=1).mapInArrow(sampled_suffixes, "key binary")
     keys = sorted(bytes(row.key) for row in sample.limit(2 * wanted).collect())
     picked = sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
-    return np.array(picked, f"S{suffixes.WIDTH}")
+    return ranges, np.array(picked, f"S{suffixes.WIDTH}")
 
 
 def remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated windows, with the number of bytes and of runs of bytes removed."""
     for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
+        for first, end, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
             lists = batch.column("repeats").slice(first, end - first)
             entries = lists.flatten()
             text = np.repeat(np.arange(end - first), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
@@ -290,8 +306,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     require_one_text(plain, key)
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = range_bounds(plain, ranges)
+    ranges, bounds = range_bounds(plain, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cut = {bound[:GRAM] for bound in bounds.tolist()}
     runs = plain.mapInArrow(lambda batches: sorted_runs(batches, bounds),
                             "part long, count long, size long, keys binary, ids binary, places binary")

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 LEFT, RIGHT = 72, 100
 WIDTH = LEFT + RIGHT + 2
+#: Keys that are compared or unpacked at a time.
+BLOCK = 1000
 
 #: A key, how many bytes it shares with the key before, and the text and place it stands for.
 Entry = tuple[bytes, int, int, int]
@@ -48,8 +50,11 @@ def as_strings(keys: np.ndarray) -> np.ndarray:
 
 def common_prefixes(keys: np.ndarray) -> np.ndarray:
     """How many bytes each key shares with the one before; 0 for the first."""
-    differ = keys[1:] != keys[:-1]
-    return np.concatenate([[0], np.where(differ.any(1), differ.argmax(1), WIDTH)]).astype(np.uint8)
+    shared = np.zeros(len(keys), np.uint8)
+    for i in range(1, len(keys), BLOCK):
+        differ = keys[i:i + BLOCK] != keys[i - 1:i - 1 + BLOCK][:len(keys) - i]
+        shared[i:i + BLOCK] = np.where(differ.any(1), differ.argmax(1), WIDTH)
+    return shared
 
 
 def front_coded(keys: np.ndarray) -> tuple[int, bytes]:
@@ -87,9 +92,11 @@ def unpacked(count: int, coded: bytes) -> np.ndarray:
 
 def run_entries(count: int, size: int, coded: bytes, ids: bytes, places: bytes) -> Iterator[Entry]:
     keys, shared = decoded(count, size, coded)
-    ids, places = unpacked(count, ids).tolist(), unpacked(count, places).tolist()
-    for i in range(count):
-        yield keys[i * WIDTH:(i + 1) * WIDTH], shared[i], ids[i], places[i]
+    ids, places = unpacked(count, ids), unpacked(count, places)
+    for first in range(0, count, BLOCK):
+        part = slice(first, first + BLOCK)
+        for i, entry in enumerate(zip(shared[part], ids[part].tolist(), places[part].tolist()), first):
+            yield keys[i * WIDTH:(i + 1) * WIDTH], *entry
 
 
 def merged(runs: list[Iterator[Entry]]) -> Iterator[Entry]:
